@@ -27,8 +27,12 @@ class ReportBuild:
     """Every table of one report run over all tenants at once."""
 
     def __init__(self, sources: Sources, *, match_group: bool = False, persist: bool = False,
-                 max_broadcast_rows: int = BROADCAST_MAX_ROWS):
+                 max_broadcast_rows: int = BROADCAST_MAX_ROWS, writes: DataFrame | None = None):
+        """``writes`` may give the per-(file, attribute) aggregated metadata
+        directly, e.g. merged from stored micro-batches; by default it is
+        aggregated from ``sources.file_metadata``."""
         self.sources = sources
+        self._writes = writes
         self.match_group = match_group
         self.persist = persist
         self.max_broadcast_rows = max_broadcast_rows
@@ -42,6 +46,8 @@ class ReportBuild:
 
     @cached_property
     def writes(self) -> DataFrame:
+        if self._writes is not None:
+            return self._writes
         return fx.attribute_writes(self.sources.file_metadata)
 
     @cached_property
