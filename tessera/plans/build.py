@@ -1,13 +1,15 @@
 """One report build: facts -> catalog, layout and cells -> report.
 
 ``ReportBuild`` derives every intermediate table lazily from the source
-tables. With ``persist=True`` the aggregated facts are checkpointed once to
-the shared checkpoint folder, so catalog, layout and cells all come from one
-read of the facts and a lost executor never recomputes the joins.
+tables. By default the aggregated facts are written once as a Parquet table
+in the shared work area, so catalog, layout and cells all come from one read
+of the facts (each reading only the columns it needs), and a lost executor
+never recomputes the joins behind them.
 """
 
 from __future__ import annotations
 
+import uuid
 from functools import cached_property
 
 from pyspark.sql import DataFrame
@@ -19,14 +21,14 @@ from tessera.operators import facts as fx
 from tessera.operators import layout as lay
 from tessera.operators import pivot as pv
 from tessera.operators.joins import BROADCAST_MAX_ROWS, bounded_broadcast
-from tessera.session import ensure_checkpoint_dir
+from tessera.session import work_dir
 from tessera.sources.tables import Sources
 
 
 class ReportBuild:
     """Every table of one report run over all tenants at once."""
 
-    def __init__(self, sources: Sources, *, match_group: bool = False, persist: bool = False,
+    def __init__(self, sources: Sources, *, match_group: bool = False, persist: bool = True,
                  max_broadcast_rows: int = BROADCAST_MAX_ROWS, writes: DataFrame | None = None):
         """``writes`` may give the per-(file, attribute) aggregated metadata
         directly, e.g. merged from stored micro-batches; by default it is
@@ -52,9 +54,9 @@ class ReportBuild:
 
     @cached_property
     def facts(self) -> DataFrame:
-        """Aggregated facts with reject reason; checkpointed when persisting."""
+        """Aggregated facts with reject reason; stored once when persisting."""
         df = fx.aggregated_facts(self.files, self.writes)
-        return self._checkpoint(df)
+        return self._store(df, "facts")
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -67,7 +69,7 @@ class ReportBuild:
     # -- catalog -------------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
-        return self._checkpoint(cat.number_catalog(self.accepted))
+        return cat.number_catalog(self.accepted)
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -112,8 +114,15 @@ class ReportBuild:
         """Tenants present in case_file (one row each)."""
         return self.sources.case_file.select("tenant").distinct()
 
-    def _checkpoint(self, df: DataFrame) -> DataFrame:
+    def _store(self, df: DataFrame, name: str) -> DataFrame:
         if not self.persist:
             return df
-        ensure_checkpoint_dir(df.sparkSession)
-        return df.checkpoint(eager=True)
+        spark = df.sparkSession
+        path = work_dir(spark, "builds", self.build_id, name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.schema(df.schema).parquet(path)
+
+    @cached_property
+    def build_id(self) -> str:
+        """A fresh folder name for this build's stored tables."""
+        return uuid.uuid4().hex

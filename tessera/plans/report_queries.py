@@ -18,7 +18,7 @@ from tessera.operators import cells as cl
 from tessera.operators import facts as fx
 from tessera.operators import layout as lay
 from tessera.operators import pivot as pv
-from tessera.operators.joins import bounded_broadcast
+from tessera.operators.joins import bounded_broadcast, has_at_most
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
 from tessera.schemas import LAYOUT_KEY
@@ -406,23 +406,19 @@ EAV_REPORT_SQL = report_sql("SELECT tenant, pais, code, creation_date, status, c
 def quarantine_rows(b: ReportBuild) -> DataFrame:
     """Metadata rows that form a rejected fact, with the first NULL field.
 
-    Files with a NULL file-level field are few; their rows are found with a
-    size-checked broadcast join. Rows with a NULL group or variable are
-    filtered at the scan before they meet the files."""
+    Rejected facts are found in the aggregated facts (one row per file and
+    attribute); their metadata rows are then picked out of the scan with a
+    join on (tenant, file, group, variable), NULL matching NULL. Rejects are
+    rare, so that side is broadcast after a size check."""
+    rejected = b.rejected.select(
+        F.col("tenant").alias("_t"), F.col("file_id").alias("_f"),
+        F.col("group_name").alias("_g"), F.col("variable").alias("_v"), "reason")
+    if has_at_most(rejected, b.max_broadcast_rows):
+        rejected = F.broadcast(rejected)
     rows = fx.active_metadata_rows(b.sources.file_metadata)
-    files = b.files.withColumn("_file_reason", fx.reject_reason(fx.FILE_FIELDS))
-    bad_files = files.where(F.col("_file_reason").isNotNull()).select(
-        "tenant", "file_id", F.col("_file_reason").alias("reason"))
-    good_files = files.where(F.col("_file_reason").isNull()).select("tenant", "file_id")
-    by_file = fx.dimension_join(rows.select("tenant", "seq", "file_id"), bad_files,
-                                ["tenant", "file_id"], spread_by="seq",
-                                max_rows=b.max_broadcast_rows)
-    null_rows = rows.where(F.col("group_name").isNull() | F.col("variable").isNull())
-    by_row = (fx.metadata_file_join(null_rows, good_files, "left_semi")
-              .withColumn("reason", F.when(F.col("group_name").isNull(), F.lit("group_name"))
-                          .otherwise(F.lit("variable"))))
-    return (by_file.select("tenant", "seq", "file_id", "reason")
-            .unionByName(by_row.select("tenant", "seq", "file_id", "reason")))
+    cond = [rows.tenant == rejected._t, rows.file_id == rejected._f,
+            rows.group_name.eqNullSafe(rejected._g), rows.variable.eqNullSafe(rejected._v)]
+    return rows.join(rejected, cond).select("tenant", "seq", "file_id", "reason")
 
 
 VALIDATE_FACTS_SQL = report_sql("""
@@ -454,8 +450,7 @@ REPORT_SCHEMA = ("tenant string, pais string, code string, creation_date timesta
 def write_report(b: ReportBuild, out: str) -> DataFrame:
     """Write the report partitioned by tenant and the rejects beside it."""
     quarantine_rows(b).write.mode("overwrite").parquet(f"{out}/quarantine")
-    (b.report.repartition("tenant", "code")
-     .write.mode("overwrite").partitionBy("tenant").parquet(f"{out}/report"))
+    b.report.write.mode("overwrite").partitionBy("tenant").parquet(f"{out}/report")
     spark = b.facts.sparkSession
     return (spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report")
             .select(*LAYOUT_KEY, "cells"))
