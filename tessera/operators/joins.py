@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 # Largest side, in rows, that the helpers broadcast.
 BROADCAST_MAX_ROWS = 1_000_000
 
-# Salting defaults: a key is hot when it holds at least HOT_KEY_MIN_ROWS rows;
+# Salting defaults: a key is hot when it holds about HOT_KEY_MIN_ROWS rows or more;
 # at most HOT_KEY_LIMIT keys are salted (the rest join normally, still exactly),
 # each over SALT_BUCKETS tasks.
 HOT_KEY_MIN_ROWS = 1_000_000
 HOT_KEY_LIMIT = 1_000
 SALT_BUCKETS = 32
+# Share of rows sampled to find hot keys.
+HOT_KEY_SAMPLE = 0.01
 
 _SALT = "_salt"
 _HOT = "_hot"
@@ -39,12 +41,21 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_ROWS,
-             limit: int = HOT_KEY_LIMIT) -> DataFrame:
-    """The keys holding at least ``min_rows`` rows, the largest first, at most
-    ``limit`` of them. Counting is a partial aggregation, so even a key with
-    a third of all rows is combined on the map side before the shuffle."""
-    return (df.groupBy(*keys).count()
-            .where(F.col("count") >= min_rows)
+             limit: int = HOT_KEY_LIMIT, fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
+    """The keys holding about ``min_rows`` rows or more, the largest first, at
+    most ``limit`` of them, estimated from a ``fraction`` sample of the rows.
+
+    A key that holds ``min_rows`` rows shows up ``min_rows * fraction`` times
+    in the sample on average, so hot keys are found reliably while only the
+    sample is aggregated; a key that is missed simply joins unsalted, which
+    is still exact. Counting is a partial aggregation, combined map-side."""
+    sample = df.select(*keys)
+    threshold = float(min_rows)
+    if fraction < 1.0:
+        sample = sample.sample(fraction=fraction, seed=29)
+        threshold = max(1.0, min_rows * fraction)
+    return (sample.groupBy(*keys).count()
+            .where(F.col("count") >= threshold)
             .orderBy(F.col("count").desc(), *keys)
             .limit(limit)
             .select(*keys))
@@ -62,7 +73,8 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     ``left``, ``left_semi`` or ``left_anti`` (``big`` is the left side).
     """
     if hot is None:
-        hot = hot_keys(big, keys, min_rows=min_rows)
+        hot = hot_keys(big, keys, min_rows=min_rows,
+                       fraction=HOT_KEY_SAMPLE if min_rows >= 100 / HOT_KEY_SAMPLE else 1.0)
     hot = F.broadcast(hot.withColumn(_HOT, F.lit(True)))
     spread = F.xxhash64(F.col(spread_by)) if spread_by else F.rand(17)
     big_s = (big.join(hot, list(keys), "left")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import fold_code
+from tessera.operators.joins import HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS, salted_join
 from tessera.schemas import LAYOUT_KEY
 
 
@@ -30,12 +31,18 @@ def first_records(layout: DataFrame) -> DataFrame:
                     "n_layout_rows"))
 
 
-def blank_layout_rows(layout: DataFrame, first: DataFrame) -> DataFrame:
-    """Layout rows that are not their code's first row, with the first row's date."""
+def blank_layout_rows(layout: DataFrame, first: DataFrame,
+                      hot_rows: int = HOT_KEY_MIN_ROWS) -> DataFrame:
+    """Layout rows that are not their code's first row, with the first row's date.
+
+    A code may be shared by very many rows (an empty code, say); codes with
+    at least ``hot_rows`` rows, known from the per-code counts, are salted."""
     firsts = first.select("tenant", "code", F.col("pais").alias("_fp"),
                           F.col("creation_date").alias("first_creation_date"),
                           F.col("status").alias("_fs"))
-    return (layout.join(firsts, ["tenant", "code"])
+    hot = (first.where(F.col("n_layout_rows") >= hot_rows)
+           .orderBy(F.col("n_layout_rows").desc()).limit(HOT_KEY_LIMIT).select("tenant", "code"))
+    return (salted_join(layout, firsts, ["tenant", "code"], spread_by="status", hot=hot)
             .where(~((F.col("pais") == F.col("_fp"))
                      & (F.col("creation_date") == F.col("first_creation_date"))
                      & (F.col("status") == F.col("_fs"))))

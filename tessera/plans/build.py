@@ -114,6 +114,16 @@ class ReportBuild:
         """Tenants present in case_file (one row each)."""
         return self.sources.case_file.select("tenant").distinct()
 
+    def stored_report(self) -> DataFrame:
+        """The report written once, partitioned by tenant, and read back, so
+        per-tenant consumers read only their partition."""
+        if not self.persist:
+            return self.report
+        spark = self.facts.sparkSession
+        path = work_dir(spark, "builds", self.build_id, "report")
+        self.report.write.mode("overwrite").partitionBy("tenant").parquet(path)
+        return spark.read.schema(self.report.schema).parquet(path).select(*self.report.columns)
+
     def _store(self, df: DataFrame, name: str) -> DataFrame:
         if not self.persist:
             return df

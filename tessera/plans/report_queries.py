@@ -18,7 +18,7 @@ from tessera.operators import cells as cl
 from tessera.operators import facts as fx
 from tessera.operators import layout as lay
 from tessera.operators import pivot as pv
-from tessera.operators.joins import bounded_broadcast, has_at_most
+from tessera.operators.joins import bounded_broadcast, has_at_most, salted_join
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
 from tessera.schemas import LAYOUT_KEY
@@ -337,7 +337,6 @@ def _report_values(b: ReportBuild) -> DataFrame:
     per_code = b.first.select("tenant", "code", "n_layout_rows")
     # Files sharing one code may be many; the per-code side has one row per
     # code, so the join salts codes that hold many files.
-    from tessera.operators.joins import salted_join
     files = salted_join(file_ok, per_code, ["tenant", "code"], spread_by="file_id")
     rows = (fx.active_metadata_rows(b.sources.file_metadata)
             .where(F.col("group_name").isNotNull() & F.col("variable").isNotNull()))
@@ -403,22 +402,30 @@ def pivot_dynamic(spark: SparkSession, sf_dir: str) -> DataFrame:
 EAV_REPORT_SQL = report_sql("SELECT tenant, pais, code, creation_date, status, cells FROM report")
 
 
+def _null_safe_keys(df: DataFrame) -> DataFrame:
+    """Equi-join keys for group and variable in which NULL matches NULL."""
+    return (df.withColumn("_g", F.coalesce("group_name", F.lit("")))
+            .withColumn("_gn", F.col("group_name").isNull())
+            .withColumn("_v", F.coalesce("variable", F.lit("")))
+            .withColumn("_vn", F.col("variable").isNull()))
+
+
 def quarantine_rows(b: ReportBuild) -> DataFrame:
     """Metadata rows that form a rejected fact, with the first NULL field.
 
     Rejected facts are found in the aggregated facts (one row per file and
     attribute); their metadata rows are then picked out of the scan with a
     join on (tenant, file, group, variable), NULL matching NULL. Rejects are
-    rare, so that side is broadcast after a size check."""
-    rejected = b.rejected.select(
-        F.col("tenant").alias("_t"), F.col("file_id").alias("_f"),
-        F.col("group_name").alias("_g"), F.col("variable").alias("_v"), "reason")
+    rare, so that side is broadcast after a size check; beyond the limit the
+    join is a salted shuffle join, as one file may hold many rejected rows."""
+    keys = ["tenant", "file_id", "_g", "_gn", "_v", "_vn"]
+    rejected = _null_safe_keys(b.rejected).select(*keys, "reason")
+    rows = _null_safe_keys(fx.active_metadata_rows(b.sources.file_metadata))
     if has_at_most(rejected, b.max_broadcast_rows):
-        rejected = F.broadcast(rejected)
-    rows = fx.active_metadata_rows(b.sources.file_metadata)
-    cond = [rows.tenant == rejected._t, rows.file_id == rejected._f,
-            rows.group_name.eqNullSafe(rejected._g), rows.variable.eqNullSafe(rejected._v)]
-    return rows.join(rejected, cond).select("tenant", "seq", "file_id", "reason")
+        joined = rows.join(F.broadcast(rejected), keys)
+    else:
+        joined = salted_join(rows, rejected, keys, spread_by="seq")
+    return joined.select("tenant", "seq", "file_id", "reason")
 
 
 VALIDATE_FACTS_SQL = report_sql("""

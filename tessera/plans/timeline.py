@@ -8,8 +8,10 @@ catalog growth) rebuild the report from the writes made up to a time.
 
 from __future__ import annotations
 
+import sys
 from datetime import datetime, timezone
 
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -226,33 +228,67 @@ FROM per_slot WHERE n_new > 0 OR n_renumbered > 0
 """)
 
 
+DRIFT_SCHEMA = ("tenant string, run_slot timestamp_ntz, n_columns bigint, n_new bigint, "
+                "n_renumbered bigint")
+
+
+def drift_of_catalog(attrs):
+    """Per tenant, from its attributes and the slot each first appears in:
+    one row per slot where the catalog changes.
+
+    An older attribute is renumbered at a slot when a new attribute sorts
+    before it, i.e. when it sorts after the smallest new one. Counting, per
+    slot, the older attributes above that key is a sweep over the slots with
+    a Fenwick tree indexed by key rank: O(n log n) for n attributes."""
+    import numpy as np
+    import pandas as pd
+
+    keys = sorted(zip(attrs["group_name"], attrs["variable"]))
+    rank = {k: i + 1 for i, k in enumerate(keys)}
+    n = len(keys)
+    tree = np.zeros(n + 1, dtype=np.int64)
+
+    def add(i):
+        while i <= n:
+            tree[i] += 1
+            i += i & -i
+
+    def prefix(i):
+        total = 0
+        while i > 0:
+            total += tree[i]
+            i -= i & -i
+        return int(total)
+
+    ranks = [rank[k] for k in zip(attrs["group_name"], attrs["variable"])]
+    by_slot: dict = {}
+    for slot, r in zip(attrs["first_slot"], ranks):
+        by_slot.setdefault(slot, []).append(r)
+    rows, present = [], 0
+    for slot in sorted(by_slot):
+        new = by_slot[slot]
+        shifted = present - prefix(min(new))
+        for r in new:
+            add(r)
+        present += len(new)
+        rows.append((attrs["tenant"].iloc[0], slot, present, len(new), shifted))
+    return pd.DataFrame(rows, columns=["tenant", "run_slot", "n_columns", "n_new", "n_renumbered"])
+
+
 def catalog_drift(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How each tenant's catalog grows and renumbers across runs.
 
     Writes only add attributes, so the catalog at a run is every attribute
-    whose first accepted write falls in that run or earlier. It changes only
-    at the runs where some attribute first appears: there ``n_new`` counts
-    those attributes and ``n_renumbered`` the older ones sorting after the
-    smallest new one, since each new attribute shifts the columns behind it.
-    All of this runs on catalog-sized tables."""
+    whose first accepted write falls in that run or earlier, and it changes
+    only at the runs where some attribute first appears. The attributes with
+    their first slot form a catalog-sized table, one group per tenant."""
     b = ReportBuild(read_sources(spark, sf_dir))
     attrs = (b.accepted.groupBy("tenant", "group_name", "variable")
              .agg(F.min("first_written_at").alias("_fw"))
-             .withColumn("first_slot", run_slot(to_report_timezone("_fw")))
-             .withColumn("key", F.struct("group_name", "variable"))
-             .select("tenant", "first_slot", "key"))
-    changes = (attrs.groupBy("tenant", F.col("first_slot").alias("run_slot"))
-               .agg(F.count(F.lit(1)).alias("n_new"), F.min("key").alias("min_new_key")))
-    cumulative = Window.partitionBy("tenant").orderBy("run_slot").rowsBetween(
-        Window.unboundedPreceding, 0)
-    changes = changes.withColumn("n_columns", F.sum("n_new").over(cumulative).cast("long"))
-    older = attrs.select("tenant", F.col("first_slot").alias("_fs"), F.col("key").alias("_k"))
-    shifted = (changes.join(older, "tenant")
-               .where((F.col("_fs") < F.col("run_slot")) & (F.col("_k") > F.col("min_new_key")))
-               .groupBy("tenant", "run_slot").agg(F.count(F.lit(1)).alias("n_renumbered")))
-    return (changes.join(shifted, ["tenant", "run_slot"], "left")
-            .select("tenant", "run_slot", "n_columns", F.col("n_new").cast("long"),
-                    F.coalesce("n_renumbered", F.lit(0)).cast("long").alias("n_renumbered")))
+             .select("tenant", "group_name", "variable",
+                     run_slot(to_report_timezone("_fw")).alias("first_slot")))
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    return attrs.groupBy("tenant").applyInPandas(drift_of_catalog, DRIFT_SCHEMA)
 
 
 def sources_as_of(sources: Sources, as_of) -> Sources:

@@ -2,8 +2,10 @@
 
 Tenants have different columns, so each tenant is written on its own, into
 ``<out>/tenant=<name>``; the writes of several tenants run concurrently as
-separate Spark jobs. Only each tenant's catalog (its column names) reaches
-the driver.
+separate Spark jobs. The report is computed once and stored partitioned by
+tenant, so each tenant's write reads only its own partition; every write is
+spread over as many tasks as the tenant's data needs. Only each tenant's
+catalog (its column names) reaches the driver.
 """
 
 from __future__ import annotations
@@ -40,6 +42,7 @@ def write_tenant_folders(b: ReportBuild, out: str, fmt: str = "csv",
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
     spark = b.facts.sparkSession
+    report = b.stored_report()
     keys_by_tenant: dict[str, list[str]] = {}
     for row in b.columns.select("tenant", "column_keys").collect():
         keys_by_tenant[row.tenant] = list(row.column_keys)
@@ -47,10 +50,9 @@ def write_tenant_folders(b: ReportBuild, out: str, fmt: str = "csv",
 
     def write(tenant: str) -> None:
         keys = keys_by_tenant.get(tenant, [])
-        wide = wide_columns(b.report.where(F.col("tenant") == tenant), keys)
+        wide = wide_columns(report.where(F.col("tenant") == tenant), keys)
         if fmt == "csv":
-            writer = wide.coalesce(1).write.mode("overwrite").options(**CSV_OPTIONS)
-            writer.csv(f"{out}/tenant={tenant}")
+            wide.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out}/tenant={tenant}")
         else:
             wide.write.mode("overwrite").parquet(f"{out}/tenant={tenant}")
 

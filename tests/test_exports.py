@@ -86,12 +86,17 @@ def test_csv_folders(spark, scratch):
     build = ReportBuild(_sources(spark), persist=True)
     counts = {r.tenant: (r.n_rows, r.n_cols) for r in write_tenant_folders(build, scratch, "csv").collect()}
     assert counts == {"T1": (25, 12), "T2": (0, 4)}
-    (t1,) = glob.glob(f"{scratch}/tenant=T1/part-*.csv")
-    with open(t1, newline="", encoding="utf-8") as fh:
-        rows = list(csv.reader(fh))
-    assert rows[0][:5] == ["Pais", "Code", "CreationDate", "Status", "1_v0"]
-    assert len(rows) == 26
-    assert rows[1][5] == "a\nb\r\nc"
+    headers, rows = set(), []
+    for part in sorted(glob.glob(f"{scratch}/tenant=T1/part-*.csv")):
+        with open(part, newline="", encoding="utf-8") as fh:
+            content = list(csv.reader(fh))
+        if content:
+            headers.add(tuple(content[0]))
+            rows.extend(content[1:])
+    (header,) = headers
+    assert header[:5] == ("Pais", "Code", "CreationDate", "Status", "1_v0")
+    assert len(rows) == 25
+    assert {r[5] for r in rows} == {"a\nb\r\nc"}
     t2 = glob.glob(f"{scratch}/tenant=T2/part-*.csv")
     with open(t2[0], newline="", encoding="utf-8") as fh:
         assert list(csv.reader(fh)) == [["Pais", "Code", "CreationDate", "Status"]]

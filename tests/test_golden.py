@@ -129,3 +129,21 @@ def test_tenants_do_not_mix(spark):
                            METADATA + meta2)
     cells = {(r.tenant, r.code, r.row_no): r.value for r in ReportBuild(sources).cells.collect()}
     assert cells[("T1", "A", 1)] == "31" and cells[("T2", "A", 1)] == "other"
+
+
+def test_salted_paths_match(spark):
+    # made-up rows: files 1 and 2 lose a required field, so the quarantine is not empty
+    files = [r if r[1] != 2 else r[:4] + (None,) + r[5:] for r in CASE_FILES]
+    metadata = METADATA + [("T1", 1, None, "Age", "99", 1, 14, W), ("T1", 6, "G", None, "z", 1, 15, W)]
+    sources = make_sources(spark, CLASSIFICATION, files, APPLICANTS, metadata)
+    broadcast = quarantine_rows(ReportBuild(sources))
+    salted = quarantine_rows(ReportBuild(sources, max_broadcast_rows=0))
+    assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, salted.collect()))
+    assert len(broadcast.collect()) == 5
+
+    from tessera.operators.layout import blank_layout_rows
+    b = ReportBuild(make_sources(spark, CLASSIFICATION, CASE_FILES, APPLICANTS, METADATA))
+    plain = blank_layout_rows(b.layout, b.first)
+    hot = blank_layout_rows(b.layout, b.first, hot_rows=1)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, hot.collect()))
+    assert [r.code for r in hot.collect()] == ["A"]
