@@ -26,7 +26,12 @@ def test_salted_join_equals_plain_join(spark):
 
 def test_hot_keys_are_the_largest(spark):
     df = spark.createDataFrame([(k,) for k in [1] * 50 + [2] * 30 + list(range(3, 60))], "k long")
-    assert [r.k for r in hot_keys(df, ["k"], min_rows=20).collect()] == [1, 2]
+    assert [r.k for r in hot_keys(df, ["k"], min_rows=20, fraction=1.0).collect()] == [1, 2]
+
+
+def test_sampled_hot_keys_find_a_third_of_rows(spark):
+    df = spark.range(300_000).selectExpr("IF(id % 3 = 0, 0, id) AS k")
+    assert [r.k for r in hot_keys(df, ["k"], min_rows=50_000, fraction=0.01).collect()] == [0]
 
 
 def test_bounded_broadcast(spark):
