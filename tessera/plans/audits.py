@@ -7,7 +7,7 @@ the rows x columns grid is never materialised.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NUMBER, NUMERIC_PATTERN, cell_type
@@ -161,3 +161,67 @@ def column_type_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
                      - F.coalesce("n_string", zero)).cast("long").alias("n_blank"),
                     F.coalesce("n_number", zero).cast("long").alias("n_number"),
                     F.coalesce("n_string", zero).cast("long").alias("n_string")))
+
+
+ATTRIBUTE_USAGE_SQL = report_sql("""
+SELECT k.tenant, k.row_no, k.column_key,
+       CAST((SELECT count(DISTINCT a.file_id) FROM accepted a WHERE a.tenant = k.tenant
+             AND a.group_name = k.group_name AND a.variable = k.variable) AS BIGINT) AS n_files,
+       CAST((SELECT count(DISTINCT a.seq) FROM accepted a WHERE a.tenant = k.tenant
+             AND a.group_name = k.group_name AND a.variable = k.variable) AS BIGINT) AS n_writes,
+       CAST((SELECT count(*) FROM cells c WHERE c.tenant = k.tenant AND c.row_no = k.row_no) AS BIGINT) AS n_cells,
+       CAST((SELECT count(*) FROM cells c WHERE c.tenant = k.tenant AND c.row_no = k.row_no
+             AND c.value = '') AS BIGINT) AS n_empty_cells
+FROM keyed_catalog k
+""")
+
+
+def attribute_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Per report column: files carrying its attribute, writes to it, cells
+    it shows and how many of those are empty; to find attributes worth
+    retiring or columns that stay blank."""
+    b = ReportBuild(read_sources(spark, sf_dir))
+    per_attr = b.accepted.groupBy("tenant", "group_name", "variable").agg(
+        F.count(F.lit(1)).alias("n_files"), F.sum("n_rows").alias("n_writes"))
+    per_cell = b.cells.groupBy("tenant", "row_no").agg(
+        F.count(F.lit(1)).alias("n_cells"),
+        F.count(F.when(F.col("value") == "", F.lit(1))).alias("n_empty_cells"))
+    zero = F.lit(0).cast("long")
+    return (b.catalog.join(per_attr, ["tenant", "group_name", "variable"], "left")
+            .join(per_cell, ["tenant", "row_no"], "left")
+            .select("tenant", "row_no", "column_key",
+                    F.coalesce("n_files", zero).cast("long").alias("n_files"),
+                    F.coalesce("n_writes", zero).cast("long").alias("n_writes"),
+                    F.coalesce("n_cells", zero).cast("long").alias("n_cells"),
+                    F.coalesce("n_empty_cells", zero).cast("long").alias("n_empty_cells")))
+
+
+HOT_FILES_TOP = 10
+
+HOT_FILES_SQL = f"""
+SELECT tenant, file_id, n_writes, share, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT tenant, file_id, n_writes,
+         n_writes / sum(n_writes) OVER (PARTITION BY tenant) AS share,
+         row_number() OVER (PARTITION BY tenant ORDER BY n_writes DESC, file_id) AS rank
+  FROM (SELECT tenant, file_id, CAST(count(*) AS BIGINT) AS n_writes FROM file_metadata
+        WHERE active = 1 GROUP BY tenant, file_id) c) r
+WHERE rank <= {HOT_FILES_TOP}
+"""
+
+
+def hot_files(spark: SparkSession, sf_dir: str, top: int = HOT_FILES_TOP) -> DataFrame:
+    """Per tenant, the ``top`` case files receiving the most active metadata
+    writes, with their share of the tenant's writes: the files that skew a
+    run. Counts are combined map-side; the ``row_number() <= top`` filter lets
+    Spark keep at most ``top`` files per tenant in each task before the
+    shuffle, so no task ranks a whole tenant."""
+    fm = fx.filter_active(read_sources(spark, sf_dir).file_metadata)
+    counts = fm.groupBy("tenant", "file_id").agg(F.count(F.lit(1)).alias("n_writes"))
+    totals = counts.groupBy("tenant").agg(F.sum("n_writes").alias("_total"))
+    order = Window.partitionBy("tenant").orderBy(F.col("n_writes").desc(), "file_id")
+    ranked = (counts.withColumn("rank", F.row_number().over(order))
+              .where(F.col("rank") <= top))
+    return (ranked.join(F.broadcast(totals), "tenant")
+            .select("tenant", "file_id", "n_writes",
+                    (F.col("n_writes") / F.col("_total")).alias("share"),
+                    F.col("rank").cast("int").alias("rank")))

@@ -57,6 +57,8 @@ CASES = {
     "dropped_files": (au.dropped_files, au.DROPPED_FILES_SQL),
     "oversize_cells": (au.oversize_cells, au.OVERSIZE_CELLS_SQL),
     "column_type_profile": (au.column_type_profile, au.COLUMN_TYPE_PROFILE_SQL),
+    "attribute_usage": (au.attribute_usage, au.ATTRIBUTE_USAGE_SQL),
+    "hot_files": (au.hot_files, au.HOT_FILES_SQL),
     "apply_file_changes": (ch.apply_file_changes, ch.APPLY_FILE_CHANGES_SQL),
     "refresh_after_changes": (ch.refresh_after_changes, ch.REFRESH_AFTER_CHANGES_SQL),
     "snapshot_sources": (sn.snapshot_sources, sn.SNAPSHOT_SOURCES_SQL),
@@ -67,7 +69,7 @@ CASES = {
 }
 
 # The report core, also checked on the table copy with nulls and repeats.
-CORE = ["project_facts", "number_catalog", "distinct_layout", "last_write_wins", "eav_report",
+CORE = ["hot_files", "attribute_usage", "project_facts", "number_catalog", "distinct_layout", "last_write_wins", "eav_report",
         "validate_facts", "tenant_run_summary", "dropped_files", "cell_conflicts",
         "report_values", "apply_file_changes", "late_metadata", "catalog_drift"]
 
