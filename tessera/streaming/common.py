@@ -10,6 +10,7 @@ continue where the checkpoint left off.
 from __future__ import annotations
 
 from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,8 +43,14 @@ def run_available(stream: DataFrame, checkpoint: str,
 
 
 def batch_tenants(stored_batch: DataFrame) -> list[str]:
-    """Tenants present in one stored micro-batch (one row per tenant)."""
-    return [r.tenant for r in stored_batch.select("tenant").distinct().collect()]
+    """Tenants present in one stored micro-batch, read from the names of its
+    ``tenant=<name>`` partition folders, so no job runs."""
+    tenants = set()
+    for path in stored_batch.inputFiles():
+        for part in path.split("/"):
+            if part.startswith("tenant="):
+                tenants.add(unquote(part[len("tenant="):]))
+    return sorted(tenants)
 
 
 def only_tenants(df: DataFrame, tenants: list[str]) -> DataFrame:

@@ -81,3 +81,11 @@ def test_file_changes_stream(spark, data_root, scratch):
     got = changes.stream_file_changes(spark, sources.case_file, stream_dir, out, ckpt)
     expected = merge_changes(sources.case_file, latest_changes(fc))
     assert rows_of(got) == rows_of(expected.select(*got.columns))
+
+
+def test_batch_tenants_reads_escaped_names(spark, scratch):
+    from tessera.streaming.common import batch_tenants
+    names = ["Norte", "Sur / Este", "Isla=1", "Perú 50%"]
+    df = spark.createDataFrame([(n, 1) for n in names], "tenant string, x int")
+    df.write.partitionBy("tenant").parquet(f"{scratch}/b")
+    assert batch_tenants(spark.read.parquet(f"{scratch}/b")) == sorted(names)
