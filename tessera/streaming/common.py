@@ -44,12 +44,13 @@ def run_available(stream: DataFrame, checkpoint: str,
 
 def batch_tenants(stored_batch: DataFrame) -> list[str]:
     """Tenants present in one stored micro-batch, read from the names of its
-    ``tenant=<name>`` partition folders, so no job runs."""
+    ``tenant=<name>`` partition folders, so no job runs. File paths come as
+    URIs holding Spark's escaped folder names, hence two decodings."""
     tenants = set()
     for path in stored_batch.inputFiles():
         for part in path.split("/"):
             if part.startswith("tenant="):
-                tenants.add(unquote(part[len("tenant="):]))
+                tenants.add(unquote(unquote(part[len("tenant="):])))
     return sorted(tenants)
 
 
