@@ -34,6 +34,16 @@ CSV_OPTIONS = {
 
 FORMATS = ("csv", "parquet")
 
+# Characters escaped as %XX in partition folder names, as Spark writes them.
+_FOLDER_UNSAFE = set('"#%\'*/:=?\\\x7f{[]^') | {chr(c) for c in range(0x20)}
+
+
+def partition_folder(column: str, value: str) -> str:
+    """``<column>=<value>`` with the value escaped the way Spark names the
+    folders of a partitioned table, so readers recover the exact value."""
+    escaped = "".join(f"%{ord(ch):02X}" if ch in _FOLDER_UNSAFE else ch for ch in value)
+    return f"{column}={escaped}"
+
 
 def write_tenant_folders(b: ReportBuild, out: str, fmt: str = "csv",
                          max_parallel: int = 4) -> DataFrame:
@@ -50,11 +60,12 @@ def write_tenant_folders(b: ReportBuild, out: str, fmt: str = "csv",
 
     def write(tenant: str) -> None:
         keys = keys_by_tenant.get(tenant, [])
+        folder = partition_folder("tenant", tenant)
         wide = wide_columns(report.where(F.col("tenant") == tenant), keys)
         if fmt == "csv":
-            wide.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out}/tenant={tenant}")
+            wide.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out}/{folder}")
         else:
-            wide.write.mode("overwrite").parquet(f"{out}/tenant={tenant}")
+            wide.write.mode("overwrite").parquet(f"{out}/{folder}")
 
     with ThreadPoolExecutor(max_workers=max(1, max_parallel)) as pool:
         list(pool.map(write, tenants))

@@ -108,3 +108,12 @@ def test_parquet_folders(spark, scratch):
     df = spark.read.parquet(f"{scratch}/tenant=T1")
     assert df.columns[:5] == ["Pais", "Code", "CreationDate", "Status", "1_v0"]
     assert df.count() == 25
+
+
+def test_partition_folder_matches_spark(spark, scratch):
+    from tessera.sinks.files import partition_folder
+    names = ["Norte", "Sur / Este", "Isla=1", "Perú 50%", "a:b?c#d"]
+    df = spark.createDataFrame([(n, 1) for n in names], "tenant string, x int")
+    df.write.partitionBy("tenant").parquet(f"{scratch}/p")
+    folders = {os.path.basename(p) for p in glob.glob(f"{scratch}/p/tenant=*")}
+    assert folders == {partition_folder("tenant", n) for n in names}
