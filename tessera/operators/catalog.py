@@ -63,7 +63,9 @@ def tenant_columns(catalog: DataFrame) -> DataFrame:
 
 
 def ordered_header(tenants: DataFrame, columns: DataFrame) -> DataFrame:
-    """Per tenant: ``Pais, Code, CreationDate, Status`` then its column keys."""
+    """Per tenant: ``Pais, Code, CreationDate, Status`` then its column keys.
+
+    ``columns`` holds one row per tenant, so it is broadcast."""
     fixed = F.array(*[F.lit(h) for h in FIXED_HEADER])
     keys = F.coalesce(F.col("column_keys"), F.array().cast("array<string>"))
     return (tenants.join(F.broadcast(columns), "tenant", "left")

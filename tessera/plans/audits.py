@@ -151,6 +151,7 @@ def column_type_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
              .groupBy("tenant", "row_no")
              .agg(F.count(F.when(cell_type("value") == NUMBER, F.lit(1))).alias("n_number"),
                   F.count(F.when(cell_type("value") != NUMBER, F.lit(1))).alias("n_string")))
+    # One row per tenant, so broadcasting it is bounded by the tenant count.
     rows = b.first.groupBy("tenant").agg(F.sum("n_layout_rows").alias("_rows"))
     zero = F.lit(0).cast("long")
     return (b.catalog.select("tenant", "row_no", "column_key")
@@ -217,6 +218,7 @@ def hot_files(spark: SparkSession, sf_dir: str, top: int = HOT_FILES_TOP) -> Dat
     shuffle, so no task ranks a whole tenant."""
     fm = fx.filter_active(read_sources(spark, sf_dir).file_metadata)
     counts = fm.groupBy("tenant", "file_id").agg(F.count(F.lit(1)).alias("n_writes"))
+    # One row per tenant: a broadcast bounded by the tenant count.
     totals = counts.groupBy("tenant").agg(F.sum("n_writes").alias("_total"))
     order = Window.partitionBy("tenant").orderBy(F.col("n_writes").desc(), "file_id")
     ranked = (counts.withColumn("rank", F.row_number().over(order))

@@ -56,6 +56,8 @@ def workbook_rows(b: ReportBuild, run_slot, row_limit: int = xlsx.MAX_DATA_ROWS)
     if row_limit < 1:
         raise ValueError("row_limit must be at least 1")
     limit = F.lit(int(row_limit)).cast("long")
+    # ``parts`` and ``blocked_tenants`` hold one row per tenant at most, so
+    # broadcasting them is bounded by the tenant count.
     rows_per_tenant = b.first.groupBy("tenant").agg(F.sum("n_layout_rows").alias("_n"))
     parts = (b.tenants.join(rows_per_tenant, "tenant", "left")
              .withColumn("n_parts", F.greatest(

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.time import edition, run_slot, to_report_timezone
+from tessera.operators.joins import bounded_broadcast
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
 from tessera.schemas import LAYOUT_KEY
@@ -300,8 +301,10 @@ def sources_as_of(sources: Sources, as_of) -> Sources:
 def cells_at(sources: Sources, as_of) -> DataFrame:
     """Cells of the report rebuilt from the writes made up to ``as_of``."""
     b = ReportBuild(sources_as_of(sources, as_of))
-    keys = b.catalog.select("tenant", "row_no", "column_key", "group_name", "variable")
-    return (b.cells.join(F.broadcast(keys), ["tenant", "row_no"])
+    keys = bounded_broadcast(
+        b.catalog.select("tenant", "row_no", "column_key", "group_name", "variable"),
+        b.max_broadcast_rows)
+    return (b.cells.join(keys, ["tenant", "row_no"])
             .select("tenant", "code", "row_no", "value", "column_key", "group_name", "variable"))
 
 
