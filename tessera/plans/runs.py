@@ -43,11 +43,14 @@ def slot_folder(out_dir: str, run_slot) -> str:
 def blocked_tenants(b: ReportBuild, max_chars: int = xlsx.MAX_CELL_CHARS,
                     max_columns: int = xlsx.MAX_COLUMNS) -> DataFrame:
     """Tenants whose report cannot be a sheet: a cell over the character
-    limit, or more columns than a sheet holds."""
-    long_cells = (b.cells.where(F.char_length("value") > max_chars)
-                  .select("tenant").distinct())
+    limit (an attribute value, or a fixed pais, code or status text), or
+    more columns than a sheet holds."""
+    long_cells = b.cells.where(F.char_length("value") > max_chars).select("tenant")
+    long_fixed = b.layout.where(
+        (F.char_length("pais") > max_chars) | (F.char_length("code") > max_chars)
+        | (F.char_length("status") > max_chars)).select("tenant")
     wide = b.columns.where(F.col("n_columns") + 4 > max_columns).select("tenant")
-    return long_cells.unionByName(wide).distinct()
+    return long_cells.unionByName(long_fixed).unionByName(wide).distinct()
 
 
 def workbook_rows(b: ReportBuild, run_slot, row_limit: int = xlsx.MAX_DATA_ROWS) -> DataFrame:
