@@ -162,6 +162,8 @@ SCHEDULED_REPORT_RUN_SQL = report_sql(f"""
          coalesce((SELECT count(*) FROM layout l WHERE l.tenant = t.tenant), 0) AS n,
          4 + coalesce((SELECT count(*) FROM catalog k WHERE k.tenant = t.tenant), 0) AS n_cols,
          EXISTS (SELECT 1 FROM cells c WHERE c.tenant = t.tenant AND length(c.value) > 32767)
+           OR EXISTS (SELECT 1 FROM layout l WHERE l.tenant = t.tenant AND (length(l.pais) > 32767
+                      OR length(l.code) > 32767 OR length(l.status) > 32767))
            OR 4 + coalesce((SELECT count(*) FROM catalog k WHERE k.tenant = t.tenant), 0) > 16384
            AS blocked
   FROM (SELECT DISTINCT tenant FROM case_file) t
