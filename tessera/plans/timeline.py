@@ -12,19 +12,17 @@ import sys
 from datetime import datetime, timezone
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.time import edition, run_slot, to_report_timezone
 from tessera.operators.joins import bounded_broadcast
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
+from tessera.sinks.rows import running_max
 from tessera.schemas import LAYOUT_KEY
 from tessera.sources.tables import Sources, read_sources
 
-# Rows of one ``seq`` block in the distributed running maximum.
-SEQ_BLOCK = 1 << 20
-
 # The run slot of a local timestamp ``local`` in DuckDB SQL.
 SLOT_SQL = """CASE
   WHEN {t} <= CAST(CAST({t} AS DATE) AS TIMESTAMP) + INTERVAL 6 HOUR THEN CAST(CAST({t} AS DATE) AS TIMESTAMP) + INTERVAL 6 HOUR
@@ -134,28 +132,6 @@ def slot_arrival_counts(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 # -- late rows ---------------------------------------------------------------------
 
-def running_max(df: DataFrame, partition: list[str], order: str, value: str, out: str,
-                block: int = SEQ_BLOCK) -> DataFrame:
-    """``out`` = the max of ``value`` over rows of the same partition with an
-    ``order`` at or below this row's (``order`` is a non-negative integer).
-
-    Computed in blocks of ``block`` consecutive ``order`` values: each block's
-    maximum is carried forward over a small table of blocks, and the running
-    maximum inside a block needs only that block's rows, so no task sorts a
-    whole partition however large a tenant is."""
-    d = df.withColumn("_blk", F.floor(F.col(order) / F.lit(block)))
-    blocks = d.groupBy(*partition, "_blk").agg(F.max(value).alias("_bmax"))
-    before = Window.partitionBy(*partition).orderBy("_blk").rowsBetween(
-        Window.unboundedPreceding, -1)
-    carried = blocks.withColumn("_prev", F.max("_bmax").over(before)).drop("_bmax")
-    inside = Window.partitionBy(*partition, "_blk").orderBy(order).rangeBetween(
-        Window.unboundedPreceding, 0)
-    d = d.withColumn("_within", F.max(value).over(inside))
-    return (d.join(carried, [*partition, "_blk"])
-            .withColumn(out, F.greatest("_within", "_prev"))
-            .drop("_blk", "_within", "_prev"))
-
-
 LATE_METADATA_SQL = f"""
 SELECT seq, tenant, file_id, written_at, due_slot, reported_slot FROM (
   SELECT seq, tenant, file_id, written_at,
@@ -168,14 +144,14 @@ WHERE reported_slot > due_slot
 """
 
 
-def late_metadata(spark: SparkSession, sf_dir: str, block: int = SEQ_BLOCK) -> DataFrame:
+def late_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Writes that arrived only after the run meant to report them.
 
     Rows arrive in ``seq`` order, so a row cannot be reported before every
     lower-seq row of its tenant has arrived: its arrival bound is the latest
     ``written_at`` at or below its seq."""
     fm = read_sources(spark, sf_dir).file_metadata.select("seq", "tenant", "file_id", "written_at")
-    bounded = running_max(fm, ["tenant"], "seq", "written_at", "arrival_bound", block)
+    bounded = running_max(fm, ["tenant"], "seq", "written_at", "arrival_bound")
     return (bounded
             .withColumn("due_slot", run_slot(to_report_timezone("written_at")))
             .withColumn("reported_slot", run_slot(to_report_timezone("arrival_bound")))

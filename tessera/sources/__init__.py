@@ -1,5 +1,5 @@
-"""Readers for the source tables, from Parquet folders or from databases."""
+"""Readers for the source tables, from Parquet folders or from databases.
 
-from tessera.sources.tables import (
-    Sources, conform, read_jdbc_sources, read_parquet_sources, read_sources,
-)
+See :mod:`tessera.sources.tables` for the readers and
+:mod:`tessera.sources.snapshot` for the typed snapshot of the sources.
+"""

@@ -6,8 +6,7 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tessera.operators.joins import bounded_broadcast, has_at_most, hot_keys, salted_join
-from tessera.plans.timeline import running_max
-from tessera.sinks.rows import number_rows
+from tessera.sinks.rows import number_rows, running_max
 from tests.helpers import rows_of
 
 
@@ -54,8 +53,10 @@ def test_number_rows_matches_row_number(spark):
 def test_running_max_matches_window(spark):
     rng = random.Random(5)
     rows = [(rng.choice("XY"), seq, rng.randint(0, 10_000)) for seq in rng.sample(range(5000), 1500)]
-    df = spark.createDataFrame(rows, "tenant string, seq long, v long")
-    got = running_max(df, ["tenant"], "seq", "v", "m", block=64)
+    # sparse, huge sequence numbers, spread over several partitions
+    rows = [(t, seq * 10**9 + 7, v) for t, seq, v in rows]
+    df = spark.createDataFrame(rows, "tenant string, seq long, v long").repartition(5)
+    got = running_max(df, ["tenant"], "seq", "v", "m")
     w = Window.partitionBy("tenant").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)
     expected = df.withColumn("m", F.max("v").over(w))
     assert rows_of(got.select("tenant", "seq", "v", "m")) == rows_of(expected)
