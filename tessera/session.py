@@ -18,13 +18,19 @@ RECOMMENDED_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "tessera",
-                  shuffle_partitions: int = 8, checkpoint_dir: str | None = None,
+def build_session(master: str | None = "local[*]", app_name: str = "tessera",
+                  shuffle_partitions: int | None = 8, checkpoint_dir: str | None = None,
                   extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the recommended settings."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+    """Create (or reuse) a session with the recommended settings.
+
+    Pass ``master=None`` and ``shuffle_partitions=None`` under spark-submit,
+    so the cluster's own master and sizing apply."""
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(RECOMMENDED_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf["spark.ui.enabled"] = "false"
     if checkpoint_dir:
         conf["spark.checkpoint.dir"] = checkpoint_dir
