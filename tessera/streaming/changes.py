@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tessera.operators.changes import CASE_FILE_COLUMNS, latest_changes, merge_changes
 from tessera.schemas import CASE_FILE, FILE_CHANGES
 from tessera.streaming.common import (batch_tenants, only_tenants, overwrite_tenants,
-                                      read_stream, run_available)
+                                      read_stream, replace_tenants, run_available)
 
 LATEST_SCHEMA = ("tenant string, file_id bigint, changed_at timestamp, change_id bigint, "
                  "op string, code string, creation_date timestamp_ntz, status string, "
@@ -54,7 +54,7 @@ def stream_file_changes(spark: SparkSession, case_file: DataFrame, changes_dir:
         stored = only_tenants(spark.read.schema(LATEST_SCHEMA).parquet(store), tenants)
         latest = latest_changes(stored.drop("batch_id"))
         merged = merge_changes(only_tenants(case_file, tenants), latest)
-        overwrite_tenants(merged, target)
+        replace_tenants(merged, target, tenants)
 
     run_available(stream, checkpoint, handle)
     return (spark.read.schema(CASE_FILE).parquet(target)

@@ -63,3 +63,20 @@ def overwrite_tenants(df: DataFrame, path: str) -> None:
     """Replace the tenant partitions present in ``df`` and keep the others."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("tenant").parquet(path))
+
+
+def replace_tenants(df: DataFrame, path: str, tenants: list[str]) -> None:
+    """Make the partitions of ``tenants`` hold exactly their rows of ``df``.
+
+    Dynamic overwrite only replaces partitions that receive rows, so a
+    tenant left with no rows has its folder overwritten with no rows."""
+    from tessera.sinks.files import partition_folder
+    df = df.persist()
+    try:
+        overwrite_tenants(df, path)
+        present = {r.tenant for r in df.select("tenant").distinct().collect()}
+        for tenant in sorted(set(tenants) - present):
+            (df.limit(0).drop("tenant").write.mode("overwrite")
+             .parquet(f"{path}/{partition_folder('tenant', tenant)}"))
+    finally:
+        df.unpersist()

@@ -89,3 +89,19 @@ def test_batch_tenants_reads_escaped_names(spark, scratch):
     df = spark.createDataFrame([(n, 1) for n in names], "tenant string, x int")
     df.write.partitionBy("tenant").parquet(f"{scratch}/b")
     assert batch_tenants(spark.read.parquet(f"{scratch}/b")) == sorted(names)
+
+
+def test_deleting_every_file_of_a_tenant_empties_it(spark, scratch):
+    from datetime import datetime, timezone
+    from tests.helpers import make_sources
+    # made-up snapshot: tenant T2 loses both of its files
+    snap = [("T1", 1, "A", None, "Abierto", None, 1, 1), ("T2", 1, "B", None, "Abierto", None, 1, 1),
+            ("T2", 2, "C", None, "Abierto", None, 1, 1)]
+    at = datetime(2027, 1, 2, tzinfo=timezone.utc)
+    log = [("T2", 1, 1, "delete", None, None, None, None, None, None, at),
+           ("T2", 2, 2, "delete", None, None, None, None, None, None, at)]
+    s = make_sources(spark, case_file=snap, file_changes=log)
+    _deliver(_split(spark, s.file_changes, "change_id", 1, scratch, "log"), f"{scratch}/in")
+    got = changes.stream_file_changes(spark, s.case_file, f"{scratch}/in", f"{scratch}/out",
+                                      f"{scratch}/ckpt")
+    assert [(r.tenant, r.id) for r in got.collect()] == [("T1", 1)]
