@@ -48,7 +48,7 @@ def stream_file_changes(spark: SparkSession, case_file: DataFrame, changes_dir:
     def handle(batch: DataFrame, batch_id: int) -> None:
         path = f"{store}/batch_id={batch_id}"
         latest_changes(batch).write.mode("overwrite").partitionBy("tenant").parquet(path)
-        tenants = batch_tenants(spark.read.parquet(path))
+        tenants = batch_tenants(spark.read.schema(LATEST_SCHEMA).parquet(path))
         if not tenants:
             return
         stored = only_tenants(spark.read.schema(LATEST_SCHEMA).parquet(store), tenants)

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -59,6 +60,19 @@ def only_tenants(df: DataFrame, tenants: list[str]) -> DataFrame:
     return df.where(F.col("tenant").isin(tenants))
 
 
+def ensure_table(spark: SparkSession, path: str, schema: str,
+                 partition_by: str | None = "tenant") -> None:
+    """Create the maintained table empty, with its schema, if it is missing,
+    so readers find it even before a micro-batch has written to it."""
+    try:
+        spark.read.schema(schema).parquet(path).limit(0).collect()
+    except AnalysisException:
+        writer = spark.createDataFrame([], schema).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(partition_by)
+        writer.parquet(path)
+
+
 def overwrite_tenants(df: DataFrame, path: str) -> None:
     """Replace the tenant partitions present in ``df`` and keep the others."""
     (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

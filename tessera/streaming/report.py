@@ -19,8 +19,8 @@ from tessera.plans.build import ReportBuild
 from tessera.plans.report_queries import REPORT_SCHEMA
 from tessera.schemas import FILE_METADATA, LAYOUT_KEY
 from tessera.sources.tables import Sources
-from tessera.streaming.common import (batch_tenants, only_tenants, overwrite_tenants,
-                                      read_stream, run_available)
+from tessera.streaming.common import (batch_tenants, ensure_table, only_tenants,
+                                      overwrite_tenants, read_stream, run_available)
 
 WRITES_SCHEMA = ("tenant string, file_id bigint, group_name string, variable string, "
                  "win struct<seq: bigint, value: string, written_at: timestamp>, n_rows bigint, "
@@ -54,7 +54,7 @@ def _maintain(spark: SparkSession, static: Sources, metadata_dir: str, out_dir:
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         path = _store_batch(batch, batch_id, store)
-        tenants = batch_tenants(spark.read.parquet(path))
+        tenants = batch_tenants(spark.read.schema(WRITES_SCHEMA).parquet(path))
         if tenants:
             output(_rebuild(spark, static, store, tenants))
 
@@ -67,6 +67,7 @@ def refresh_report(spark: SparkSession, static: Sources, metadata_dir: str, out_
     """Stream file_metadata from ``metadata_dir`` and keep ``<out_dir>/report``
     (partitioned by tenant) equal to the batch report over what has arrived."""
     target = f"{out_dir}/report"
+    ensure_table(spark, target, REPORT_SCHEMA)
 
     def output(b: ReportBuild) -> None:
         overwrite_tenants(b.report, target)
@@ -82,6 +83,7 @@ def stream_cells(spark: SparkSession, static: Sources, metadata_dir: str, out_di
     """Stream file_metadata and keep ``<out_dir>/cells`` equal to the
     last-write-wins cells over what has arrived."""
     target = f"{out_dir}/cells"
+    ensure_table(spark, target, CELLS_SCHEMA)
 
     def output(b: ReportBuild) -> None:
         overwrite_tenants(b.cells.select("tenant", "code", "row_no", "value"), target)

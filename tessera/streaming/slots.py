@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.plans.timeline import slot_counts
 from tessera.schemas import FILE_METADATA
-from tessera.streaming.common import read_stream, run_available
+from tessera.streaming.common import ensure_table, read_stream, run_available
 
 COUNTS_SCHEMA = ("tenant string, run_slot timestamp_ntz, edition string, n_writes bigint, "
                  "n_active bigint")
@@ -24,6 +24,7 @@ def stream_slot_counts(spark: SparkSession, metadata_dir: str, out_dir: str, che
     stream = read_stream(spark, metadata_dir, FILE_METADATA, glob, max_files_per_trigger)
     counts = slot_counts(stream)
     target = f"{out_dir}/counts"
+    ensure_table(spark, target, COUNTS_SCHEMA, partition_by=None)
 
     def store(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(target)

@@ -105,3 +105,12 @@ def test_deleting_every_file_of_a_tenant_empties_it(spark, scratch):
     got = changes.stream_file_changes(spark, s.case_file, f"{scratch}/in", f"{scratch}/out",
                                       f"{scratch}/ckpt")
     assert [(r.tenant, r.id) for r in got.collect()] == [("T1", 1)]
+
+
+def test_batch_without_active_rows(spark, data_root, scratch):
+    sources = read_sources(spark, f"{data_root}/sf0.001")
+    inactive = sources.file_metadata.where("active = 0").limit(20)
+    stream_dir = f"{scratch}/in"
+    _deliver(_split(spark, inactive, "seq", 1, scratch, "inactive"), stream_dir)
+    got = report.stream_cells(spark, sources, stream_dir, f"{scratch}/out", f"{scratch}/ckpt")
+    assert got.count() == 0
