@@ -117,3 +117,28 @@ def test_partition_folder_matches_spark(spark, scratch):
     df.write.partitionBy("tenant").parquet(f"{scratch}/p")
     folders = {os.path.basename(p) for p in glob.glob(f"{scratch}/p/tenant=*")}
     assert folders == {partition_folder("tenant", n) for n in names}
+
+
+def test_manifest_lists_files_and_completeness(spark, scratch):
+    from tessera.plans.runs import manifest
+    build = ReportBuild(_sources(spark), persist=True)
+    artifacts = write_workbooks(build, slot_folder(scratch, SLOT), SLOT, row_limit=10)
+    row = manifest(artifacts, build.tenants, SLOT).first()
+    assert row.file_names == sorted(r.file_name for r in artifacts.collect())
+    assert (row.n_tenants, row.complete) == (2, True)
+    only_t1 = artifacts.where("tenant = 'T1'")
+    assert manifest(only_t1, build.tenants, SLOT).first().complete is False
+
+
+def test_wide_report_matches_array_report(spark, data_root):
+    from tessera.plans.report_queries import wide_report_one_tenant
+    from tessera.sources.tables import read_sources
+    folder = f"{data_root}/sf0.001"
+    wide = wide_report_one_tenant(spark, folder)
+    build = ReportBuild(read_sources(spark, folder))
+    tenant = min(r.tenant for r in build.layout.select("tenant").distinct().collect())
+    keys = [r.column_key for r in build.catalog.where(f"tenant = '{tenant}'").orderBy("row_no").collect()]
+    assert wide.columns == ["Pais", "Code", "CreationDate", "Status", *keys]
+    expected = sorted((r.pais, r.code, r.creation_date.strftime("%m/%d/%Y %H:%M:%S"), r.status, *r.cells)
+                      for r in build.report.where(f"tenant = '{tenant}'").collect())
+    assert sorted(tuple(r) for r in wide.collect()) == expected
