@@ -4,6 +4,8 @@ import glob
 import os
 import shutil
 
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.operators.changes import latest_changes, merge_changes
@@ -114,3 +116,24 @@ def test_batch_without_active_rows(spark, data_root, scratch):
     _deliver(_split(spark, inactive, "seq", 1, scratch, "inactive"), stream_dir)
     got = report.stream_cells(spark, sources, stream_dir, f"{scratch}/out", f"{scratch}/ckpt")
     assert got.count() == 0
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.integers(1, 4), st.integers(0, 10_000), st.randoms(use_true_random=False))
+def test_cells_stream_equals_batch_for_any_split(spark, data_root, batches, seed, rnd):
+    import tempfile
+    scratch = tempfile.mkdtemp(prefix="tessera-split-")
+    sources = read_sources(spark, f"{data_root}/sf0.001")
+    fm = sources.file_metadata.withColumn(
+        "_b", F.pmod(F.xxhash64("seq", F.lit(seed)), F.lit(batches)))
+    files = []
+    for b in range(batches):
+        part = fm.where(F.col("_b") == b).drop("_b")
+        files += _split(spark, part, "seq", 1, scratch, f"b{b}")
+    rnd.shuffle(files)
+    stream_dir = f"{scratch}/in"
+    for f in files:
+        _deliver([f], stream_dir)
+    got = report.stream_cells(spark, sources, stream_dir, f"{scratch}/out", f"{scratch}/ckpt")
+    expected = ReportBuild(sources).cells.select("tenant", "code", "row_no", "value")
+    assert rows_of(got) == rows_of(expected)
