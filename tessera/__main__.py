@@ -28,6 +28,7 @@ from tessera.sources.tables import read_sources
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run one job."""
     parser = argparse.ArgumentParser(prog="tessera", description=__doc__.splitlines()[0])
     parser.add_argument("job", choices=["report", "workbooks", "files", "snapshot", "changes"])
     parser.add_argument("tables", help="folder holding <table>.parquet")

@@ -48,6 +48,7 @@ class ReportBuild:
 
     @cached_property
     def writes(self) -> DataFrame:
+        """Active metadata aggregated per (tenant, file, group, variable)."""
         if self._writes is not None:
             return self._writes
         return fx.attribute_writes(self.sources.file_metadata)
@@ -60,19 +61,23 @@ class ReportBuild:
 
     @cached_property
     def accepted(self) -> DataFrame:
+        """Aggregated facts with every required field present."""
         return self.facts.where(F.col("reason").isNull())
 
     @cached_property
     def rejected(self) -> DataFrame:
+        """Aggregated facts missing a required field, with the reason."""
         return self.facts.where(F.col("reason").isNotNull())
 
     # -- catalog -------------------------------------------------------------
     @cached_property
     def catalog(self) -> DataFrame:
+        """``tenant, row_no, group_name, variable, alias, column_key``."""
         return cat.number_catalog(self.accepted)
 
     @cached_property
     def targets(self) -> DataFrame:
+        """Per (tenant, variable), the catalog row its values land in."""
         return cat.lookup_first_variable(self.catalog)
 
     @cached_property
@@ -83,15 +88,18 @@ class ReportBuild:
     # -- layout --------------------------------------------------------------
     @cached_property
     def layout(self) -> DataFrame:
+        """Distinct ``tenant, pais, code, creation_date, status``."""
         return lay.distinct_layout(self.accepted)
 
     @cached_property
     def first(self) -> DataFrame:
+        """Per (tenant, code), the first layout row and the rows sharing the code."""
         return lay.first_records(self.layout)
 
     # -- cells ---------------------------------------------------------------
     @cached_property
     def targeted(self) -> DataFrame:
+        """Accepted aggregated facts with the ``row_no`` their values land in."""
         small = self.catalog if self.match_group else self.targets
         small = bounded_broadcast(small, self.max_broadcast_rows)
         if self.match_group:

@@ -140,6 +140,7 @@ class WorkbookWriter:
         self.columns = 0
 
     def add_row(self, row: int, texts, types) -> None:
+        """Append sheet row ``row``; XML is flushed to the zip in chunks."""
         xml = row_xml(row, texts, types)
         self.buffer.append(xml)
         self.buffered += len(xml)

@@ -31,6 +31,7 @@ class Sources:
         return replace(self, **tables)
 
     def table(self, name: str) -> DataFrame:
+        """The table called ``name``; an error if it was not loaded."""
         df = getattr(self, name)
         if df is None:
             raise ValueError(f"source table {name!r} was not loaded")
