@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NUMBER, NUMERIC_PATTERN, cell_type
+from tessera.functions.time import run_slot, to_report_timezone
 from tessera.operators import facts as fx
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
+from tessera.plans.timeline import report_slot_sql
 from tessera.sources.tables import read_sources
 
 # Longest text a sheet cell may hold, in characters.
@@ -227,3 +229,31 @@ def hot_files(spark: SparkSession, sf_dir: str, top: int = HOT_FILES_TOP) -> Dat
             .select("tenant", "file_id", "n_writes",
                     (F.col("n_writes") / F.col("_total")).alias("share"),
                     F.col("rank").cast("int").alias("rank")))
+
+
+HOT_FILES_BY_SLOT_SQL_TEMPLATE = f"""
+SELECT tenant, run_slot, file_id, n_writes, CAST(rank AS INTEGER) AS rank FROM (
+  SELECT tenant, run_slot, file_id, n_writes,
+         row_number() OVER (PARTITION BY tenant, run_slot ORDER BY n_writes DESC, file_id) AS rank
+  FROM (SELECT tenant, run_slot, file_id, CAST(count(*) AS BIGINT) AS n_writes
+        FROM (SELECT tenant, file_id, {{slot}} AS run_slot FROM file_metadata WHERE active = 1) s
+        GROUP BY tenant, run_slot, file_id) c) r
+WHERE rank <= {HOT_FILES_TOP}
+"""
+
+
+def hot_files_by_slot(spark: SparkSession, sf_dir: str, top: int = HOT_FILES_TOP) -> DataFrame:
+    """Per tenant and run slot, the ``top`` case files receiving the most
+    active metadata writes that run reports first: when a runaway writer
+    started and which runs it filled. As in ``hot_files``, at most ``top``
+    files per (tenant, slot) leave each task before the shuffle."""
+    fm = fx.filter_active(read_sources(spark, sf_dir).file_metadata)
+    counts = (fm.withColumn("run_slot", run_slot(to_report_timezone("written_at")))
+              .groupBy("tenant", "run_slot", "file_id").agg(F.count(F.lit(1)).alias("n_writes")))
+    order = Window.partitionBy("tenant", "run_slot").orderBy(F.col("n_writes").desc(), "file_id")
+    return (counts.withColumn("rank", F.row_number().over(order))
+            .where(F.col("rank") <= top)
+            .select("tenant", "run_slot", "file_id", "n_writes", F.col("rank").cast("int")))
+
+
+HOT_FILES_BY_SLOT_SQL = HOT_FILES_BY_SLOT_SQL_TEMPLATE.format(slot=report_slot_sql("written_at"))

@@ -40,6 +40,11 @@ def _local_sql(expr: str) -> str:
     return f"timezone('America/Mexico_City', {expr})"
 
 
+def report_slot_sql(instant_sql: str) -> str:
+    """DuckDB SQL for the run slot of a UTC instant given as SQL text."""
+    return _slot_sql(_local_sql(instant_sql))
+
+
 def _edition_sql(expr: str) -> str:
     return f"CASE WHEN hour({expr}) = 6 THEN 'morning' ELSE 'afternoon' END"
 

@@ -59,6 +59,7 @@ CASES = {
     "column_type_profile": (au.column_type_profile, au.COLUMN_TYPE_PROFILE_SQL),
     "attribute_usage": (au.attribute_usage, au.ATTRIBUTE_USAGE_SQL),
     "hot_files": (au.hot_files, au.HOT_FILES_SQL),
+    "hot_files_by_slot": (au.hot_files_by_slot, au.HOT_FILES_BY_SLOT_SQL),
     "apply_file_changes": (ch.apply_file_changes, ch.APPLY_FILE_CHANGES_SQL),
     "refresh_after_changes": (ch.refresh_after_changes, ch.REFRESH_AFTER_CHANGES_SQL),
     "snapshot_sources": (sn.snapshot_sources, sn.SNAPSHOT_SOURCES_SQL),
@@ -69,7 +70,7 @@ CASES = {
 }
 
 # The report core, also checked on the table copy with nulls and repeats.
-CORE = ["hot_files", "attribute_usage", "project_facts", "number_catalog", "distinct_layout", "last_write_wins", "eav_report",
+CORE = ["hot_files", "hot_files_by_slot", "attribute_usage", "project_facts", "number_catalog", "distinct_layout", "last_write_wins", "eav_report",
         "validate_facts", "tenant_run_summary", "dropped_files", "cell_conflicts",
         "report_values", "apply_file_changes", "late_metadata", "catalog_drift"]
 
