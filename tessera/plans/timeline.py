@@ -59,13 +59,6 @@ def utc_instant(value) -> F.Column:
     return F.timestamp_micros(F.lit(micros))
 
 
-def local_literal(value) -> F.Column:
-    """A wall-time literal (string or datetime) as a ``timestamp_ntz`` column."""
-    if isinstance(value, datetime):
-        value = value.isoformat(sep=" ")
-    return F.to_timestamp_ntz(F.lit(value))
-
-
 def with_slots(file_metadata: DataFrame) -> DataFrame:
     """Metadata rows with local time, run slot and edition."""
     return (file_metadata
@@ -359,11 +352,23 @@ LOOKBACK_REPORT_SQL = report_sql(
     f"- INTERVAL {LOOKBACK_MONTHS} MONTH\n", 1)
 
 
+# Case files created within a lookback window: a parameterized statement with
+# :as_of (a wall time) and :months; the table is bound as a DataFrame.
+LOOKBACK_CASE_FILES = (
+    "SELECT * FROM {case_file} "
+    "WHERE creation_date >= to_timestamp_ntz(:as_of) - make_ym_interval(0, :months)")
+
+
 def lookback_sources(sources: Sources, months: int, as_of) -> Sources:
     """The sources with case files limited to those created within ``months``
-    calendar months before ``as_of`` (a wall time); NULL dates never count."""
-    since = local_literal(as_of) - F.make_ym_interval(F.lit(0), F.lit(int(months)))
-    return sources.with_tables(case_file=sources.case_file.where(F.col("creation_date") >= since))
+    calendar months before ``as_of`` (a wall time; the day is clipped to the
+    month's end); NULL dates never count."""
+    if isinstance(as_of, datetime):
+        as_of = as_of.isoformat(sep=" ")
+    spark = sources.case_file.sparkSession
+    case_file = spark.sql(LOOKBACK_CASE_FILES, args={"as_of": str(as_of), "months": int(months)},
+                          case_file=sources.case_file)
+    return sources.with_tables(case_file=case_file)
 
 
 def lookback_report(spark: SparkSession, sf_dir: str, months: int = LOOKBACK_MONTHS,
