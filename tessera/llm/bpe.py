@@ -27,10 +27,12 @@ RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
 # The split pattern published with the rank file, with white space as Unicode defines it.
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+"
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
-MAX_STATES = 200_000
-MAX_CHUNKS = 300_000
+MAX_STATES = 250_000
+MAX_CHUNKS = 200_000
 # The rank of a merge that is not in the list.
 NEVER = 1 << 62
+# Marks a position that no token can start from any more; no run of pending bytes is this long.
+LOST = 255
 # Ids turned back into bytes at once.
 DECODE_IDS = 1 << 16
 
@@ -78,30 +80,37 @@ class Transducer:
 
     def _reset(self) -> None:
         # A state: the token before, the pending bytes, and for each position in
-        # them where the last token up to there starts (None: no longer reachable).
-        self.states: list[tuple[bytes, bytes, tuple[int | None, ...]]] = [(b"", b"", (0,))]
-        self.numbers: dict[tuple[bytes, bytes], int] = {(b"", b""): 0}
-        self.steps: dict[int, tuple[int, bytes]] = {}
+        # them where the last token up to there starts (LOST: no longer reachable).
+        # Plain bytes and numbers only, which the garbage collector need not visit.
+        self.before: list[bytes] = [b""]
+        self.pending: list[bytes] = [b""]
+        self.last: list[bytes] = [b"\0"]
+        self.numbers: dict[bytes, int] = {b"": 0}
+        # By state and byte: twice the next state, plus 1 if ids are written on the way.
+        self.steps: dict[int, int] = {}
+        self.written: dict[int, bytes] = {}
         self.ends: dict[int, bytes] = {}
+        self.apart: dict[int, bool] = {}
 
     def encode(self, piece: bytes) -> bytes:
         if piece in self.ids:
             return self.ids[piece]
-        if len(self.states) > MAX_STATES:
+        if len(self.pending) > MAX_STATES:
             self._reset()
-        state, out, steps = 0, [], self.steps
+        state, out, steps = 0, b"", self.steps
         for byte in piece:
-            step = steps.get(state << 8 | byte)
+            at = state << 8 | byte
+            step = steps.get(at)
             if step is None:
                 step = self._step(state, byte)
-            state, written = step
-            if written:
-                out.append(written)
-        if state not in self.ends:
-            _, pending, last = self.states[state]
-            self.ends[state] = self._written(pending, last, len(pending))
-        out.append(self.ends[state])
-        return b"".join(out)
+            if step & 1:
+                out += self.written[at]
+            state = step >> 1
+        end = self.ends.get(state)
+        if end is None:
+            pending = self.pending[state]
+            end = self.ends[state] = self._ids(pending, self.last[state], len(pending))
+        return out + end
 
     def _halves(self, token: bytes) -> tuple[bytes, bytes]:
         """The two tokens whose merge makes this one."""
@@ -114,80 +123,99 @@ class Transducer:
         return known
 
     def _stay_apart(self, a: bytes, b: bytes) -> bool:
+        if not a:
+            return True
+        pair = self.ranks[a] << 32 | self.ranks[b]
+        known = self.apart.get(pair)
+        if known is None:
+            known = self.apart[pair] = self._never_merge(a, b)
+        return known
+
+    def _never_merge(self, a: bytes, b: bytes) -> bool:
         """Whether two neighbours are never merged across their border.
 
         Takes back the merges that made them, the latest first, and looks
         whether the tokens then at the border would have merged earlier. Of equal
         ranks the leftmost merges first."""
         ranks, before = self.ranks, NEVER
-        while a:
+        while True:
             if ranks.get(a + b, NEVER) < before:
                 return False
             made_a, made_b = ranks[a] if len(a) > 1 else -1, ranks[b] if len(b) > 1 else -1
             if made_a < 0 and made_b < 0:
-                break
+                return True
             if made_a > made_b:
                 before, a = made_a, self._halves(a)[1]
             else:
                 before, b = made_b + 1, self._halves(b)[0]
-        return True
 
-    def _written(self, pending: bytes, last: tuple[int | None, ...], end: int) -> bytes:
+    def _ids(self, pending: bytes, last: bytes, end: int) -> bytes:
         """The ids on the way from the start of the pending bytes to ``end``."""
-        out = []
+        out = b""
         while end:
-            out.append(self.ids[pending[last[end]:end]])
+            out = self.ids[pending[last[end]:end]] + out
             end = last[end]
-        return b"".join(reversed(out))
+        return out
 
-    def _step(self, state: int, byte: int) -> tuple[int, bytes]:
-        before, pending, last = self.states[state]
-        pending += bytes([byte])
+    def _step(self, state: int, byte: int) -> int:
+        before, pending, last = self.before[state], self.pending[state] + bytes((byte,)), self.last[state]
         n = len(pending)
-        start = next(i for i in range(n) if last[i] is not None and pending[i:] in self.ids
-                     and self._stay_apart(pending[last[i]:i] if i else before, pending[i:]))
-        last += (start,)
+        ids = self.ids
+        for start in range(n):
+            if last[start] != LOST and pending[start:] in ids and self._stay_apart(
+                    pending[last[start]:start] if start else before, pending[start:]):
+                break
+        last += bytes((start,))
         # Tokens still to come start at the end, or where the rest begins some
         # token; what the ways to all those places share is written.
         cut = 0
         if pending not in self.open:
             cut = n
             for i in range(n - 1, 0, -1):
-                if last[i] is not None and pending[i:] in self.open:
+                if last[i] != LOST and pending[i:] in self.open:
                     while cut != i:
                         if cut > i:
                             cut = last[cut]
                         else:
                             i = last[i]
-        written = self._written(pending, last, cut) if cut else b""
         if cut:
+            self.written[state << 8 | byte] = self._ids(pending, last, cut)
             before = pending[last[cut]:cut]
-            last = (0, *(i - cut if i is not None and i >= cut else None for i in last[cut + 1:]))
+            last = b"\0" + bytes([i - cut if LOST > i >= cut else LOST for i in last[cut + 1:]])
             pending = pending[cut:]
-        number = self.numbers.setdefault((before, pending), len(self.states))
-        if number == len(self.states):
-            self.states.append((before, pending, last))
-        self.steps[state << 8 | byte] = number, written
-        return number, written
+        key = ids[before] + pending if before else pending
+        number = self.numbers.get(key)
+        if number is None:
+            number = self.numbers[key] = len(self.pending)
+            self.before.append(before)
+            self.pending.append(pending)
+            self.last.append(last)
+        step = self.steps[state << 8 | byte] = number << 1 | (cut > 0)
+        return step
 
 
 class _Chunks(dict):
-    """Packed ids of stretches of text, worked out when first asked for."""
+    """Packed ids of stretches of text, worked out when first asked for. Once
+    full, those not asked for since the last time are dropped."""
 
     def __init__(self, ranks: dict[bytes, int]):
         super().__init__()
         self.transducer = Transducer(ranks)
+        self.older: dict[str, bytes] = {}
 
     def __missing__(self, chunk: str) -> bytes:
-        if chunk[-1:] in (".", ",") and chunk[-2:-1].isalpha():
-            return self[chunk[:-1]] + self[chunk[-1]]
-        ids = b"".join([self.transducer.encode(piece.encode()) for piece in _split(chunk)])
+        ids = self.older.get(chunk)
+        if ids is None:
+            if chunk[-1:] in (".", ",") and chunk[-2:-1].isalpha():
+                return self[chunk[:-1]] + self[chunk[-1]]
+            ids = b"".join([self.transducer.encode(piece.encode()) for piece in _split(chunk)])
         if len(chunk) < 64:
             self[chunk] = ids
         return ids
 
     def encode(self, text: str) -> bytes:
         if len(self) > MAX_CHUNKS:
+            self.older = dict(self)
             self.clear()
         if _joined_spaces(text):
             return b"".join([self.transducer.encode(piece.encode()) for piece in _split(text)])

@@ -6,11 +6,14 @@ Every function takes the session and the folder that holds
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, decontaminate, quality_model, quality_rules, toxicity
+from tessera.llm import bpe, chat, decontaminate, quality_model, quality_rules, records, simhash, toxicity
 from tessera.llm.labels import LABEL_LIMIT, fold, labelled_sample
+from tessera.session import work_dir
 
 # Bytes of text handed to a Python worker at once.
 BATCH_BYTES = 8 << 20
@@ -70,3 +73,33 @@ def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                           F.sha2("ids", 256).alias("ids_sha256"),
                           F.sha2(bpe.decode(ranks, F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+
+
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The SimHash fingerprint of each document and its group of near duplicates."""
+    found = simhash.near_duplicates(table(spark, sf_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Formats conversations, then reads turns and trained text back from the result, as digests."""
+    read = chat.format_conversations(turns).select(
+        "conv_id", "formatted", chat.read_turns(F.col("formatted")).alias("turns"),
+        chat.trained_text(F.col("formatted"), F.col("mask")).alias("trained"))
+    lines = F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n")))
+    return read.select("conv_id", F.size("turns").cast("long").alias("n_turns"),
+                       F.sha2(F.array_join(lines, ""), 256).alias("turns_sha256"),
+                       F.length("trained").cast("long").alias("loss_chars"),
+                       F.sha2("trained", 256).alias("loss_sha256"),
+                       F.length("formatted").cast("long").alias("formatted_chars"))
+
+
+def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Writes the token ids of all documents as binary records in a new folder
+    of the work area, and describes each document as the files give it back."""
+    folder = work_dir(spark, "records", uuid.uuid4().hex)
+    files = records.write_records(table(spark, sf_dir, "documents"), folder,
+                                  records.read_tokenizer(records.default_tokenizer()))
+    return (records.read_records(spark, folder, files)
+            .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
+                    F.crc32("ids").alias("ids_crc32")))
