@@ -11,7 +11,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, chat, decontaminate, quality_model, quality_rules, records, simhash, toxicity
+from tessera.llm import bpe, chat, decontaminate, html_text, pii, quality_model, quality_rules, records, simhash, toxicity
 from tessera.llm.labels import LABEL_LIMIT, fold, labelled_sample
 from tessera.session import work_dir
 
@@ -56,6 +56,16 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
             .withColumn("predicted", (F.col("score") >= 0.5).cast("int")))
 
 
+def personal_data(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The personal data in each document: counts of the fixed kinds, and all spans."""
+    marked = pii.mark(table(spark, sf_dir, "documents").select("doc_id", "text"), pii.fit(spark))
+    kinds = F.col("base.kind")
+    counts = [(F.size(kinds) - F.size(F.array_remove(kinds, i))).cast("long").alias(f"n_{kind}")
+              for i, kind in enumerate(pii.PATTERNS)]
+    return marked.select("doc_id", *counts, F.sha2(pii.describe(F.col("base")), 256).alias("base_sha256"),
+                         pii.describe(F.col("spans")).alias("spans"))
+
+
 def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How much of each document repeats benchmark items, and which ones."""
     found = decontaminate.find_passages(table(spark, sf_dir, "documents").select("doc_id", "text"),
@@ -75,6 +85,13 @@ def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
                           F.sha2(bpe.decode(ranks, F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
 
 
+def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The main text of each web page."""
+    pages = table(spark, sf_dir, "pages")
+    return (pages.select("page_id", "url", html_text.extract(html_text.fit(), F.col("html")).alias("text"))
+            .withColumn("n_chars", F.length("text").cast("long")))
+
+
 def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The SimHash fingerprint of each document and its group of near duplicates."""
     found = simhash.near_duplicates(table(spark, sf_dir, "documents"))
