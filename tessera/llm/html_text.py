@@ -3,7 +3,7 @@
 Every element and every block of text is a node that is furniture, main text, or
 a frame around main text. Potentials tie each node to its parent and to what it
 looks like: its tag, the words of its class and id, and for text whether it is
-long, a link or a sentence. Messages passed up the tree and down again give each node its
+long or a link. Messages passed up the tree and down again give each node its
 exact marginal. All potentials are counted on labelled pages.
 """
 
@@ -59,7 +59,7 @@ def parse(page: str) -> list[Node]:
         if text:
             size = len(text)
             looks = (f"text {'long' if size > 80 else 'short'} {'linked' if 2 * linked > size else ''}"
-                     f"{'ended' if text[-1] in '.!?:' else ''}{'©' if '©' in text else ''}",)
+                     f"{'©' if '©' in text else ''}",)
             nodes.append(Node(stack[-1][1], looks, text, None))
         words.clear()
         linked = 0

@@ -6,8 +6,8 @@ inside it that is not. Everything else is page furniture.
 
 _TEXT = ("The council met on Tuesday to discuss the new bridge, and most of the members spoke in favour of it. "
          "Work is expected to start in spring, although the final cost has not been settled yet.")
-_NEWS = "<p>" + _TEXT + "</p><p>" + _TEXT[60:] + "</p>"
 _LIST = "<ul><li>Bring warm clothes.</li><li>Take some water with you.</li><li>Two maps</li></ul>"
+_NEWS = "<p>" + _TEXT + "</p><p>" + _TEXT[60:] + "</p>" + _LIST
 _MENU = "<ul><li><a href=/>Home</a></li><li><a href=/n>News</a></li><li><a href=/s>Sport</a></li></ul>"
 
 PAGES = [
