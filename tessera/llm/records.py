@@ -27,14 +27,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from tessera.llm.words import SPACES
-
 TOKENIZER_FILE = "word_bpe_49k.json"
 # Words whose ids a task remembers.
-MAX_WORDS = 300_000
+MAX_WORDS = 1_200_000
 # Layouts: a payload's length and its sum, the sum after it, a payload's head.
 _HEAD, _SUM, _PAYLOAD = "<QI", "<I", "<qB"
-_SPACE = str.maketrans({chr(c): " " for c in SPACES})
 
 
 def masked_crc(data: bytes) -> int:
@@ -55,22 +52,23 @@ class _WordIds(dict):
         self.tokenizer.encode_special_tokens = True
         self.kind = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
 
-    def __missing__(self, word: str) -> bytes:
+    def __missing__(self, word: bytes) -> bytes:
         # The tokenizer splits letters from a mark after them, and folds case.
-        if word[-1:] in (".", ",") and word[-2:-1].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif "A" <= word[:1] <= "Z":
-            ids = self[word[0].lower() + word[1:]]
+        text = word.decode()
+        if text[-1:] in (".", ",") and text[-2:-1].isalpha():
+            ids = self[word[:-1]] + self[word[-1:]]
+        elif "A" <= text[:1] <= "Z":
+            ids = self[word[:1].lower() + word[1:]]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, self.kind).tobytes()
+            ids = np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, self.kind).tobytes()
         if len(word) < 64:
             self[word] = ids
         return ids
 
-    def encode(self, text: str) -> bytes:
+    def encode(self, text: bytes) -> bytes:
         if len(self) > MAX_WORDS:
             self.clear()
-        return b"".join([self[word] for word in text.translate(_SPACE).split(" ")])
+        return b"".join([self[word] for word in text.split()])
 
 
 @lru_cache(maxsize=2)
@@ -111,7 +109,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
                 if data is None:
                     number = part.as_py()
                     data = store.open_output_stream(own)
-                ids = words.encode(value.as_py() or "") + end
+                ids = words.encode(value.as_py() or b"") + end
                 payload = struct.pack(_PAYLOAD, doc_id.as_py(), words.kind.itemsize) + ids
                 size = struct.pack("<Q", len(payload))
                 data.write(size + struct.pack(_SUM, masked_crc(size)) + payload + struct.pack(_SUM, masked_crc(payload)))
@@ -133,7 +131,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
     store.create_dir(path, recursive=True)
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    files = (docs.select("doc_id", F.col(text).alias("text")).repartitionByRange(parts, "doc_id")
+    files = (docs.select("doc_id", F.col(text).cast("binary").alias("text")).repartitionByRange(parts, "doc_id")
              .sortWithinPartitions("doc_id").withColumn("part", F.spark_partition_id())
              .mapInArrow(write, "file long, name string, records long, tokens long").collect())
     return spark.createDataFrame(files, "file long, name string, records long, tokens long")
