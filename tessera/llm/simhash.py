@@ -30,14 +30,13 @@ SEED = 42
 SHARD_SIZE = 64
 # Queries sent down the trees together.
 QUERIES = 4096
-_FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ\t\n\v\f\r", "abcdefghijklmnopqrstuvwxyz     ")
 
 
-def _fingerprint(text: str, size: int) -> int:
-    words = [w for w in text.translate(_FOLD).split(" ") if w]
+def _fingerprint(text: bytes, size: int) -> int:
+    words = text.lower().split()  # of bytes: A-Z and ASCII white space only
     if not words:
         return 0
-    shingles = map(" ".join, zip(*(words[i:] for i in range(size)))) if len(words) > size else [" ".join(words)]
+    shingles = map(b" ".join, zip(*(words[i:] for i in range(size)))) if len(words) > size else [b" ".join(words)]
     digest = xxhash.xxh64_intdigest
     hashes = np.array([digest(s, SEED) for s in shingles], "<u8")
     ones = np.zeros(64, np.int64)
@@ -53,7 +52,7 @@ def fingerprint(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     included. Null and empty texts have fingerprint 0."""
     @F.arrow_udf("long")
     def prints(texts: pa.Array) -> pa.Array:
-        values = [_fingerprint(t.as_py() or "", shingle_words) for t in texts]
+        values = [_fingerprint(t.as_py() or b"", shingle_words) for t in texts.cast(pa.binary())]
         return pa.array(np.array(values, np.uint64).view(np.int64))
 
     return prints.asNondeterministic()(text)
