@@ -17,10 +17,8 @@ from pyspark.sql import functions as F
 BROADCAST_MAX_ROWS = 1_000_000
 
 # Salting defaults: a key is hot when it holds about HOT_KEY_MIN_ROWS rows or more;
-# at most HOT_KEY_LIMIT keys are salted (the rest join normally, still exactly),
 # each over SALT_BUCKETS tasks.
 HOT_KEY_MIN_ROWS = 1_000_000
-HOT_KEY_LIMIT = 1_000
 SALT_BUCKETS = 32
 # Share of rows sampled to find hot keys.
 HOT_KEY_SAMPLE = 0.01
@@ -41,9 +39,9 @@ def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> Data
 
 
 def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_ROWS,
-             limit: int = HOT_KEY_LIMIT, fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
-    """The keys holding about ``min_rows`` rows or more, the largest first, at
-    most ``limit`` of them, estimated from a ``fraction`` sample of the rows.
+             fraction: float = HOT_KEY_SAMPLE) -> DataFrame:
+    """The keys holding about ``min_rows`` rows or more, estimated from a
+    ``fraction`` sample of the rows: at most one key per ``min_rows`` rows.
 
     A key that holds ``min_rows`` rows shows up ``min_rows * fraction`` times
     in the sample on average, so hot keys are found reliably while only the
@@ -56,8 +54,6 @@ def hot_keys(df: DataFrame, keys: Sequence[str], min_rows: int = HOT_KEY_MIN_ROW
         threshold = max(1.0, min_rows * fraction)
     return (sample.groupBy(*keys).count()
             .where(F.col("count") >= threshold)
-            .orderBy(F.col("count").desc(), *keys)
-            .limit(limit)
             .select(*keys))
 
 
@@ -75,7 +71,7 @@ def salted_join(big: DataFrame, small: DataFrame, keys: Sequence[str], how: str
     if hot is None:
         hot = hot_keys(big, keys, min_rows=min_rows,
                        fraction=HOT_KEY_SAMPLE if min_rows >= 100 / HOT_KEY_SAMPLE else 1.0)
-    hot = F.broadcast(hot.withColumn(_HOT, F.lit(True)))
+    hot = bounded_broadcast(hot.withColumn(_HOT, F.lit(True)))
     spread = F.xxhash64(F.col(spread_by)) if spread_by else F.rand(17)
     big_s = (big.join(hot, list(keys), "left")
              .withColumn(_SALT, F.when(F.col(_HOT), F.pmod(spread, F.lit(buckets)))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import fold_code
-from tessera.operators.joins import HOT_KEY_LIMIT, HOT_KEY_MIN_ROWS, salted_join
+from tessera.operators.joins import HOT_KEY_MIN_ROWS, salted_join
 from tessera.schemas import LAYOUT_KEY
 
 
@@ -40,8 +40,7 @@ def blank_layout_rows(layout: DataFrame, first: DataFrame,
     firsts = first.select("tenant", "code", F.col("pais").alias("_fp"),
                           F.col("creation_date").alias("first_creation_date"),
                           F.col("status").alias("_fs"))
-    hot = (first.where(F.col("n_layout_rows") >= hot_rows)
-           .orderBy(F.col("n_layout_rows").desc()).limit(HOT_KEY_LIMIT).select("tenant", "code"))
+    hot = first.where(F.col("n_layout_rows") >= hot_rows).select("tenant", "code")
     return (salted_join(layout, firsts, ["tenant", "code"], spread_by="status", hot=hot)
             .where(~((F.col("pais") == F.col("_fp"))
                      & (F.col("creation_date") == F.col("first_creation_date"))

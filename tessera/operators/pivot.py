@@ -54,14 +54,15 @@ def pivot_map(report: DataFrame, columns: DataFrame) -> DataFrame:
             .select(*LAYOUT_KEY, F.map_from_arrays("column_keys", "cells").alias("cells")))
 
 
-def wide_columns(report: DataFrame, column_keys: list[str]) -> DataFrame:
+def wide_columns(report: DataFrame, column_keys: list[str], date_text: bool = True) -> DataFrame:
     """One tenant's report with a real string column per attribute.
 
     ``column_keys`` is that tenant's catalog in row_no order; names keep dots,
-    backticks and spaces because columns are built by position."""
+    backticks and spaces because columns are built by position. The creation
+    date is text as the sheet shows it, or with ``date_text=False`` a timestamp."""
     from tessera.functions.time import format_creation_date
     fixed = [F.col("pais").alias("Pais"), F.col("code").alias("Code"),
-             format_creation_date("creation_date").alias("CreationDate"),
+             (format_creation_date("creation_date") if date_text else F.col("creation_date")).alias("CreationDate"),
              F.col("status").alias("Status")]
     dynamic = [F.col("cells")[i].alias(key) for i, key in enumerate(column_keys)]
     return report.select(*fixed, *dynamic)

@@ -129,7 +129,7 @@ class ReportBuild:
             return self.report
         spark = self.facts.sparkSession
         path = work_dir(spark, "builds", self.build_id, "report")
-        self.report.write.mode("overwrite").partitionBy("tenant").parquet(path)
+        self.report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tenant").parquet(path)
         return spark.read.schema(self.report.schema).parquet(path).select(*self.report.columns)
 
     def _store(self, df: DataFrame, name: str) -> DataFrame:

@@ -9,7 +9,7 @@ from tessera.plans.build import ReportBuild
 from tessera.plans.report_queries import write_report
 from tessera.plans.sql import report_sql
 from tessera.schemas import CASE_FILE
-from tessera.session import work_dir
+from tessera.session import new_dir
 from tessera.sources.tables import Sources, read_sources
 
 MERGED_CASE_FILE_CTE = """
@@ -37,7 +37,7 @@ def write_merged_case_file(sources: Sources, out: str) -> DataFrame:
     """Merge the change log into case_file, write the merged table
     (partitioned by tenant) and return it read back from storage."""
     merged = merge_changes(sources.case_file, latest_changes(sources.table("file_changes")))
-    merged.write.mode("overwrite").partitionBy("tenant").parquet(out)
+    merged.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tenant").parquet(out)
     spark = merged.sparkSession
     return spark.read.schema(CASE_FILE).parquet(out).select(*CASE_FILE.fieldNames())
 
@@ -46,7 +46,7 @@ def apply_file_changes(spark: SparkSession, sf_dir: str, out_dir: str | None = N
     """The current case files: the snapshot with the change log applied.
 
     The merged table replaces the previous merged snapshot in the work area."""
-    out = out_dir or work_dir(spark, "apply_file_changes")
+    out = out_dir or new_dir(spark, "apply_file_changes")
     return write_merged_case_file(read_sources(spark, sf_dir), f"{out}/case_file")
 
 
@@ -61,7 +61,7 @@ def refresh_after_changes(spark: SparkSession, sf_dir: str,
     """The report after the change log is merged into case_file; metadata,
     applicants and classifications are used as they are. The merged case
     files and the refreshed report are both written."""
-    out = out_dir or work_dir(spark, "refresh_after_changes")
+    out = out_dir or new_dir(spark, "refresh_after_changes")
     sources = read_sources(spark, sf_dir)
     merged = write_merged_case_file(sources, f"{out}/case_file")
     build = ReportBuild(sources.with_tables(case_file=merged), persist=True)

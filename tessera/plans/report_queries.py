@@ -22,7 +22,7 @@ from tessera.operators.joins import bounded_broadcast, has_at_most, salted_join
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
 from tessera.schemas import LAYOUT_KEY
-from tessera.session import work_dir
+from tessera.session import new_dir
 from tessera.sources.tables import read_sources
 
 
@@ -444,7 +444,7 @@ def validate_facts(spark: SparkSession, sf_dir: str, out_dir: str | None = None)
 
     The rejects are written to a quarantine table; the report goes on with
     the accepted facts."""
-    out = out_dir or work_dir(spark, "validate_facts")
+    out = out_dir or new_dir(spark, "validate_facts")
     b = _build(spark, sf_dir)
     quarantine_rows(b).write.mode("overwrite").parquet(f"{out}/quarantine")
     return spark.read.parquet(f"{out}/quarantine")
@@ -457,7 +457,7 @@ REPORT_SCHEMA = ("tenant string, pais string, code string, creation_date timesta
 def write_report(b: ReportBuild, out: str) -> DataFrame:
     """Write the report partitioned by tenant and the rejects beside it."""
     quarantine_rows(b).write.mode("overwrite").parquet(f"{out}/quarantine")
-    b.report.write.mode("overwrite").partitionBy("tenant").parquet(f"{out}/report")
+    b.report.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tenant").parquet(f"{out}/report")
     spark = b.facts.sparkSession
     return (spark.read.schema(REPORT_SCHEMA).parquet(f"{out}/report")
             .select(*LAYOUT_KEY, "cells"))
@@ -470,7 +470,7 @@ def eav_report(spark: SparkSession, sf_dir: str, out_dir: str | None = None) ->
     once; catalog, layout and cells derive from that one read. The report
     is written partitioned by tenant and returned from the written table."""
     b = _build(spark, sf_dir, persist=True)
-    return write_report(b, out_dir or work_dir(spark, "eav_report"))
+    return write_report(b, out_dir or new_dir(spark, "eav_report"))
 
 
 def wide_report_one_tenant(spark: SparkSession, sf_dir: str,

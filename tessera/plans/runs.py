@@ -20,7 +20,7 @@ from tessera.functions.time import edition, report_file_name as file_name_of
 from tessera.operators.catalog import ordered_header
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
-from tessera.session import local_path, work_dir
+from tessera.session import local_path, new_dir
 from tessera.sinks import xlsx
 from tessera.sinks.sheet import numbered_report, typed
 from tessera.sources.tables import read_sources
@@ -82,7 +82,7 @@ def workbook_rows(b: ReportBuild, run_slot, row_limit: int = xlsx.MAX_DATA_ROWS)
     return (data.unionByName(header)
             .join(F.broadcast(blocked_tenants(b)), "tenant", "left_anti")
             .join(F.broadcast(parts), "tenant")
-            .withColumn("file_name", F.regexp_replace(named, "/", "-"))
+            .withColumn("file_name", F.replace(named, F.lit("/"), F.lit("%2F")))
             .withColumn("types", typed())
             .select("tenant", "part", "file_name", "sheet_row", "texts", "types"))
 
@@ -109,7 +109,7 @@ def write_workbooks(b: ReportBuild, folder: str, run_slot,
 def export_workbooks(spark: SparkSession, sf_dir: str, row_limit: int = xlsx.MAX_DATA_ROWS,
                      run_slot: str = DEFAULT_RUN_SLOT, out_dir: str | None = None) -> DataFrame:
     """Write each tenant's report as XLSX workbooks split by ``row_limit``."""
-    folder = slot_folder(out_dir or work_dir(spark, "workbooks"), run_slot)
+    folder = slot_folder(out_dir or new_dir(spark, "workbooks"), run_slot)
     b = ReportBuild(read_sources(spark, sf_dir), persist=True)
     return write_workbooks(b, folder, run_slot, row_limit)
 
@@ -129,7 +129,7 @@ def manifest(artifacts: DataFrame, tenants: DataFrame, run_slot) -> DataFrame:
 def run_manifest(spark: SparkSession, sf_dir: str, run_slot: str = DEFAULT_RUN_SLOT,
                  out_dir: str | None = None) -> DataFrame:
     """Export the slot's workbooks and return the run's manifest row."""
-    folder = slot_folder(out_dir or work_dir(spark, "workbooks"), run_slot)
+    folder = slot_folder(out_dir or new_dir(spark, "workbooks"), run_slot)
     b = ReportBuild(read_sources(spark, sf_dir), persist=True)
     artifacts = write_workbooks(b, folder, run_slot)
     return manifest(artifacts, b.tenants, run_slot)
@@ -151,7 +151,7 @@ def scheduled_run(b: ReportBuild, folder: str, run_slot,
 def scheduled_report_run(spark: SparkSession, sf_dir: str, run_slot: str = DEFAULT_RUN_SLOT,
                          out_dir: str | None = None) -> DataFrame:
     """One scheduled run: all workbooks of the slot plus its manifest."""
-    folder = slot_folder(out_dir or work_dir(spark, "runs"), run_slot)
+    folder = slot_folder(out_dir or new_dir(spark, "runs"), run_slot)
     b = ReportBuild(read_sources(spark, sf_dir), persist=True)
     return scheduled_run(b, folder, run_slot)
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import uuid
+
 from pyspark.sql import SparkSession
 
 WORK_DIR_CONF = "spark.tessera.workDir"
@@ -14,7 +17,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -74,10 +76,19 @@ def work_dir(spark: SparkSession, *parts: str) -> str:
     return "/".join([base.rstrip("/"), *parts])
 
 
+def new_dir(spark: SparkSession, name: str) -> str:
+    """A folder of the work area that no other call uses, so that an earlier
+    result stays readable."""
+    return work_dir(spark, name, uuid.uuid4().hex)
+
+
 def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so Python code on executors can open the path."""
+    """Strip a ``file:`` scheme so Python code on executors can open the path.
+    Other schemes raise an error: a plain open() would write beside them."""
     if path.startswith("file://"):
         return path[len("file://"):]
     if path.startswith("file:"):
         return path[len("file:"):]
+    if "://" in path or re.match(r"[a-z][a-z0-9+.-]*:/", path, re.I):
+        raise ValueError(f"workbooks need a mounted folder, not {path}")
     return path

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tessera.operators.pivot import wide_columns
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
-from tessera.session import work_dir
+from tessera.session import new_dir
 from tessera.sources.tables import read_sources
 
 # CSV as text tools expect it: header line, RFC 4180 quoting, nothing trimmed.
@@ -61,7 +61,8 @@ def write_tenant_folders(b: ReportBuild, out: str, fmt: str = "csv",
     def write(tenant: str) -> None:
         keys = keys_by_tenant.get(tenant, [])
         folder = partition_folder("tenant", tenant)
-        wide = wide_columns(report.where(F.col("tenant") == tenant), keys)
+        wide = wide_columns(report.where(F.col("tenant") == tenant), keys,
+                            date_text=fmt == "csv")
         if fmt == "csv":
             wide.write.mode("overwrite").options(**CSV_OPTIONS).csv(f"{out}/{folder}")
         else:
@@ -78,7 +79,7 @@ def write_tenant_folders(b: ReportBuild, out: str, fmt: str = "csv",
 def export_report_files(spark: SparkSession, sf_dir: str, fmt: str = "csv",
                         out_dir: str | None = None) -> DataFrame:
     """Write all tenants' reports as CSV (default) or Parquet folders."""
-    out = out_dir or work_dir(spark, f"report_files_{fmt}")
+    out = out_dir or new_dir(spark, f"report_files_{fmt}")
     b = ReportBuild(read_sources(spark, sf_dir), persist=True)
     return write_tenant_folders(b, out, fmt)
 

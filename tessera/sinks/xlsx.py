@@ -68,7 +68,7 @@ SHEET_HEAD = (
 SHEET_TAIL = '</sheetData></worksheet>'
 
 # Text that already looks like an escape must itself be escaped.
-_LOOKS_ESCAPED = re.compile(r"_(x[0-9A-Fa-f]{4}_)")
+_LOOKS_ESCAPED = re.compile(r"_(?=x[0-9A-Fa-f]{4}_)")
 # Characters XML 1.0 cannot carry (and carriage return, which parsers fold).
 _UNSAFE = re.compile("[\x00-\x08\x0b\x0c\x0e-\x1f\ufffe\uffff]")
 _ESCAPED = re.compile(r"_x([0-9A-Fa-f]{4})_")
@@ -77,7 +77,7 @@ _CHUNK_CHARS = 1 << 20
 
 def encode_text(text: str) -> str:
     """Text as XML element content of a shared or inline string."""
-    text = _LOOKS_ESCAPED.sub(r"_x005F_\1", text)
+    text = _LOOKS_ESCAPED.sub("_x005F_", text)
     text = _UNSAFE.sub(lambda m: "_x%04X_" % ord(m.group()), text)
     return _xml_escape(text).replace("\r", "&#13;")
 

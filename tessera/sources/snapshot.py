@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.schemas import REPORT_TABLES, SOURCE_SCHEMAS
-from tessera.session import work_dir
+from tessera.session import new_dir
 from tessera.sources.tables import Sources, read_sources
 
 
@@ -24,7 +24,7 @@ def write_snapshot(sources: Sources, out: str, tables=REPORT_TABLES) -> DataFram
     counts = []
     for name in tables:
         df = sources.table(name)
-        df.write.mode("overwrite").partitionBy("tenant").parquet(f"{out}/{name}")
+        df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tenant").parquet(f"{out}/{name}")
         stored = df.sparkSession.read.schema(SOURCE_SCHEMAS[name]).parquet(f"{out}/{name}")
         counts.append(stored.groupBy("tenant").agg(F.count(F.lit(1)).alias("rows"))
                       .select("tenant", F.lit(name).alias("source_table"), "rows"))
@@ -40,5 +40,5 @@ def read_snapshot(spark: SparkSession, folder: str) -> Sources:
 
 def snapshot_sources(spark: SparkSession, sf_dir: str, out_dir: str | None = None) -> DataFrame:
     """Snapshot the four report tables of every tenant into the work area."""
-    out = out_dir or work_dir(spark, "snapshot_sources")
+    out = out_dir or new_dir(spark, "snapshot_sources")
     return write_snapshot(read_sources(spark, sf_dir), out)

@@ -9,12 +9,12 @@ late, older change never overrides a newer one or revives a deleted file.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tessera.operators.changes import CASE_FILE_COLUMNS, latest_changes, merge_changes
 from tessera.schemas import CASE_FILE, FILE_CHANGES
-from tessera.streaming.common import (batch_tenants, only_tenants, overwrite_tenants,
+from tessera.streaming.common import (batch_tenants, ensure_table, only_tenants, overwrite_tenants,
                                       read_stream, replace_tenants, run_available)
 
 LATEST_SCHEMA = ("tenant string, file_id bigint, changed_at timestamp, change_id bigint, "
@@ -22,17 +22,19 @@ LATEST_SCHEMA = ("tenant string, file_id bigint, changed_at timestamp, change_id
                  "identifier string, classification_id bigint, active int, batch_id bigint")
 
 
-def seed_missing_tenants(spark: SparkSession, case_file: DataFrame, target: str) -> None:
-    """Copy the snapshot of tenants not yet in the maintained table into it.
+def seed_missing_tenants(spark: SparkSession, case_file: DataFrame, target: str, seeded: str) -> None:
+    """Copy the snapshot of tenants never copied before into the maintained table.
 
-    Tenants already present are current as of the last processed batch and
-    are left alone, so running this before every start is harmless."""
-    try:
-        present = spark.read.schema(CASE_FILE).parquet(target).select("tenant").distinct()
-        missing = case_file.join(present, "tenant", "left_anti")
-    except AnalysisException:
-        missing = case_file
-    overwrite_tenants(missing.select("tenant", "id", *CASE_FILE_COLUMNS), target)
+    ``seeded`` records the tenants copied so far. The table itself cannot tell:
+    a tenant whose every file was deleted has no rows there either."""
+    ensure_table(spark, seeded, "tenant string", partition_by=None)
+    ensure_table(spark, target, CASE_FILE)
+    known = [r.tenant for r in spark.read.schema("tenant string").parquet(seeded).distinct().collect()]
+    tenants = case_file.select("tenant").distinct().where(~F.col("tenant").isin(known)).collect()
+    if tenants:
+        missing = only_tenants(case_file, [r.tenant for r in tenants])
+        overwrite_tenants(missing.select("tenant", "id", *CASE_FILE_COLUMNS), target)
+        spark.createDataFrame(tenants, "tenant string").write.mode("append").parquet(seeded)
 
 
 def stream_file_changes(spark: SparkSession, case_file: DataFrame, changes_dir: str,
@@ -42,12 +44,12 @@ def stream_file_changes(spark: SparkSession, case_file: DataFrame, changes_dir:
     snapshot ``case_file`` with every change that has arrived applied."""
     store = f"{out_dir}/batches"
     target = f"{out_dir}/case_file"
-    seed_missing_tenants(spark, case_file, target)
+    seed_missing_tenants(spark, case_file, target, f"{out_dir}/seeded")
     stream = read_stream(spark, changes_dir, FILE_CHANGES, glob, max_files_per_trigger)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         path = f"{store}/batch_id={batch_id}"
-        latest_changes(batch).write.mode("overwrite").partitionBy("tenant").parquet(path)
+        latest_changes(batch).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tenant").parquet(path)
         tenants = batch_tenants(spark.read.schema(LATEST_SCHEMA).parquet(path))
         if not tenants:
             return

@@ -60,13 +60,15 @@ def only_tenants(df: DataFrame, tenants: list[str]) -> DataFrame:
     return df.where(F.col("tenant").isin(tenants))
 
 
-def ensure_table(spark: SparkSession, path: str, schema: str,
+def ensure_table(spark: SparkSession, path: str, schema: str | T.StructType,
                  partition_by: str | None = "tenant") -> None:
     """Create the maintained table empty, with its schema, if it is missing,
     so readers find it even before a micro-batch has written to it."""
     try:
         spark.read.schema(schema).parquet(path).limit(0).collect()
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         writer = spark.createDataFrame([], schema).write.mode("append")
         if partition_by:
             writer = writer.partitionBy(partition_by)

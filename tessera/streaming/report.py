@@ -33,7 +33,7 @@ def _store_batch(batch: DataFrame, batch_id: int, store: str) -> str | None:
     """Store a micro-batch's aggregated writes under its id; returns the path."""
     path = f"{store}/batch_id={batch_id}"
     writes = attribute_writes(batch)
-    writes.write.mode("overwrite").partitionBy("tenant").parquet(path)
+    writes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tenant").parquet(path)
     return path
 
 
