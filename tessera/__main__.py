@@ -44,7 +44,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = build_session(master=args.master, app_name=f"tessera-{args.job}",
                           shuffle_partitions=None, checkpoint_dir=args.checkpoint_dir)
     sources = read_sources(spark, args.tables)
-    build = ReportBuild(sources)
+    build = ReportBuild(sources, persist=True)
     if args.job == "report":
         result = write_report(build, args.out)
     elif args.job == "workbooks":

@@ -70,7 +70,7 @@ def run_summary(b: ReportBuild) -> DataFrame:
 
 def tenant_run_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The size of each tenant's report in one run."""
-    return run_summary(ReportBuild(read_sources(spark, sf_dir)))
+    return run_summary(ReportBuild(read_sources(spark, sf_dir), persist=True))
 
 
 DROPPED_FILES_SQL = report_sql("""
@@ -131,7 +131,7 @@ def oversize_cells(spark: SparkSession, sf_dir: str,
 
     Only a code's first layout row shows its cells, so each cell has one
     position and the check runs on the sparse cells."""
-    b = ReportBuild(read_sources(spark, sf_dir))
+    b = ReportBuild(read_sources(spark, sf_dir), persist=True)
     return (b.cells.withColumn("n_chars", F.char_length("value").cast("int"))
             .where(F.col("n_chars") > max_chars)
             .select("tenant", "code", "row_no", "n_chars"))
@@ -148,7 +148,7 @@ FROM grid g GROUP BY g.tenant, g.row_no, g.column_key
 
 def column_type_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per report column, how many data cells are blank, Number or String."""
-    b = ReportBuild(read_sources(spark, sf_dir))
+    b = ReportBuild(read_sources(spark, sf_dir), persist=True)
     typed = (b.cells.where(F.col("value") != "")
              .groupBy("tenant", "row_no")
              .agg(F.count(F.when(cell_type("value") == NUMBER, F.lit(1))).alias("n_number"),
@@ -183,7 +183,7 @@ def attribute_usage(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per report column: files carrying its attribute, writes to it, cells
     it shows and how many of those are empty; to find attributes worth
     retiring or columns that stay blank."""
-    b = ReportBuild(read_sources(spark, sf_dir))
+    b = ReportBuild(read_sources(spark, sf_dir), persist=True)
     per_attr = b.accepted.groupBy("tenant", "group_name", "variable").agg(
         F.count(F.lit(1)).alias("n_files"), F.sum("n_rows").alias("n_writes"))
     per_cell = b.cells.groupBy("tenant", "row_no").agg(

@@ -1,10 +1,10 @@
 """One report build: facts -> catalog, layout and cells -> report.
 
 ``ReportBuild`` derives every intermediate table lazily from the source
-tables. By default the aggregated facts are written once as a Parquet table
-in the shared work area, so catalog, layout and cells all come from one read
-of the facts (each reading only the columns it needs), and a lost executor
-never recomputes the joins behind them.
+tables. With ``persist`` the aggregated facts are written once as a Parquet
+table in the shared work area, so catalog, layout and cells all come from one
+read of them, and a lost executor never recomputes the joins behind them. Jobs
+that use the facts once leave it off, and so read only the columns they need.
 """
 
 from __future__ import annotations
@@ -28,7 +28,7 @@ from tessera.sources.tables import Sources
 class ReportBuild:
     """Every table of one report run over all tenants at once."""
 
-    def __init__(self, sources: Sources, *, match_group: bool = False, persist: bool = True,
+    def __init__(self, sources: Sources, *, match_group: bool = False, persist: bool = False,
                  max_broadcast_rows: int = BROADCAST_MAX_ROWS, writes: DataFrame | None = None):
         """``writes`` may give the per-(file, attribute) aggregated metadata
         directly, e.g. merged from stored micro-batches; by default it is

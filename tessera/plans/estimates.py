@@ -37,7 +37,7 @@ def report_size(b: ReportBuild, rsd: float = SKETCH_RSD) -> DataFrame:
 
 def estimate_report_size(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated report rows and filled cells per tenant."""
-    return report_size(ReportBuild(read_sources(spark, sf_dir)))
+    return report_size(ReportBuild(read_sources(spark, sf_dir), persist=True))
 
 
 def distinct_values(b: ReportBuild, rsd: float = SKETCH_RSD) -> DataFrame:
@@ -54,4 +54,4 @@ def distinct_values(b: ReportBuild, rsd: float = SKETCH_RSD) -> DataFrame:
 
 def approx_distinct_values(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Estimated distinct non-empty texts per report column."""
-    return distinct_values(ReportBuild(read_sources(spark, sf_dir)))
+    return distinct_values(ReportBuild(read_sources(spark, sf_dir), persist=True))

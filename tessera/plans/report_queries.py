@@ -383,7 +383,7 @@ SELECT tenant, pais, code, creation_date, status, row_no, text FROM grid
 
 def dense_grid(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every report position with its text."""
-    return pv.dense_grid(_build(spark, sf_dir).report)
+    return pv.dense_grid(_build(spark, sf_dir, persist=True).report)
 
 
 PIVOT_DYNAMIC_SQL = report_sql("""
@@ -395,7 +395,7 @@ FROM grid GROUP BY tenant, pais, code, creation_date, status
 
 def pivot_dynamic(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The report in map form, every column key present."""
-    b = _build(spark, sf_dir)
+    b = _build(spark, sf_dir, persist=True)
     return pv.pivot_map(b.report, b.columns)
 
 

@@ -274,7 +274,7 @@ def sources_as_of(sources: Sources, as_of) -> Sources:
 
 def cells_at(sources: Sources, as_of) -> DataFrame:
     """Cells of the report rebuilt from the writes made up to ``as_of``."""
-    b = ReportBuild(sources_as_of(sources, as_of))
+    b = ReportBuild(sources_as_of(sources, as_of), persist=True)
     keys = bounded_broadcast(
         b.catalog.select("tenant", "row_no", "column_key", "group_name", "variable"),
         b.max_broadcast_rows)
@@ -375,4 +375,4 @@ def lookback_report(spark: SparkSession, sf_dir: str, months: int = LOOKBACK_MON
                     as_of: str = LOOKBACK_AS_OF) -> DataFrame:
     """The report over case files created in the last ``months`` months."""
     sources = lookback_sources(read_sources(spark, sf_dir), months, as_of)
-    return ReportBuild(sources).report.select(*LAYOUT_KEY, "cells")
+    return ReportBuild(sources, persist=True).report.select(*LAYOUT_KEY, "cells")

@@ -44,7 +44,7 @@ def _rebuild(spark: SparkSession, static: Sources, store: str, tenants: list[str
         classification=only_tenants(static.classification, tenants),
         case_file=only_tenants(static.case_file, tenants),
         applicant=only_tenants(static.applicant, tenants))
-    return ReportBuild(sources, writes=writes)
+    return ReportBuild(sources, writes=writes, persist=True)
 
 
 def _maintain(spark: SparkSession, static: Sources, metadata_dir: str, out_dir: str,
