@@ -59,3 +59,13 @@ def fold_name(text) -> Column:
 def fold_code(text) -> Column:
     """Case-insensitive form of a code: surrounding spaces removed, lower case."""
     return F.lower(F.trim(_col(text)))
+
+
+def number_value(text) -> Column:
+    """The number a text spells, without its commas and white space, or NULL.
+
+    Texts that are not finite numbers, or start with a 0 before another digit
+    (as codes like ``007`` do), are no numbers."""
+    plain = F.regexp_replace(_col(text), r"[,\t\n\x0B\f\r ]", "")
+    number = plain.try_cast("double")
+    return F.when(is_numeric_text(text) & ~plain.rlike(r"\A[+-]?0[0-9]") & (F.abs(number) < float("inf")), number)

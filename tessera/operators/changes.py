@@ -8,7 +8,7 @@ merge is idempotent and order-free.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 CASE_FILE_COLUMNS = ("code", "creation_date", "status", "identifier", "classification_id",
@@ -31,3 +31,23 @@ def merge_changes(case_file: DataFrame, latest: DataFrame) -> DataFrame:
     upserts = (latest.where(F.col("op") != F.lit("delete"))
                .select("tenant", F.col("file_id").alias("id"), *CASE_FILE_COLUMNS))
     return kept.select("tenant", "id", *CASE_FILE_COLUMNS).unionByName(upserts)
+
+
+def file_versions(case_file: DataFrame, file_changes: DataFrame) -> DataFrame:
+    """Every version of each file with the time it was valid.
+
+    The snapshot's row is the first version, without a start; each insert or
+    update opens the next, and the following change, a delete included, ends it.
+    Of changes at one time only the one with the highest id counts, so records
+    delivered twice or out of order alter nothing."""
+    decisive = F.max(F.struct("change_id", "op", *CASE_FILE_COLUMNS)).alias("c")
+    changes = (file_changes.groupBy("tenant", F.col("file_id").alias("id"), F.col("changed_at").alias("valid_from"))
+               .agg(decisive).select("tenant", "id", "valid_from", "c.op", *(f"c.{c}" for c in CASE_FILE_COLUMNS)))
+    snapshot = case_file.select("tenant", "id", F.lit(None).cast("timestamp").alias("valid_from"),
+                                F.lit("insert").alias("op"), *CASE_FILE_COLUMNS)
+    in_time = Window.partitionBy("tenant", "id").orderBy(F.col("valid_from").asc_nulls_first())
+    return (snapshot.unionByName(changes)
+            .withColumn("valid_to", F.lead("valid_from").over(in_time))
+            .where(F.col("op") != F.lit("delete"))
+            .withColumn("version", F.row_number().over(in_time).cast("long"))
+            .select("tenant", "id", "version", "valid_from", "valid_to", *CASE_FILE_COLUMNS))

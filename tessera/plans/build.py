@@ -140,6 +140,21 @@ class ReportBuild:
         df.write.mode("overwrite").parquet(path)
         return spark.read.schema(df.schema).parquet(path)
 
+    def remove_stored(self) -> tuple[int, int]:
+        """Delete the tables this build has stored; returns their files and bytes.
+
+        Call it once the results are written elsewhere: DataFrames still derived
+        from this build can't be read afterwards. Other builds' tables stay."""
+        if "build_id" not in self.__dict__:
+            return 0, 0
+        spark = self.sources.case_file.sparkSession
+        folder = spark._jvm.org.apache.hadoop.fs.Path(work_dir(spark, "builds", self.build_id))
+        storage = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+        content = storage.getContentSummary(folder)
+        removed = content.getFileCount(), content.getLength()
+        storage.delete(folder, True)
+        return removed
+
     @cached_property
     def build_id(self) -> str:
         """A fresh folder name for this build's stored tables."""

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.operators.changes import latest_changes, merge_changes
+from tessera.operators.changes import file_versions, latest_changes, merge_changes
 from tessera.plans.build import ReportBuild
 from tessera.plans.report_queries import write_report
 from tessera.plans.sql import report_sql
@@ -65,4 +65,36 @@ def refresh_after_changes(spark: SparkSession, sf_dir: str,
     sources = read_sources(spark, sf_dir)
     merged = write_merged_case_file(sources, f"{out}/case_file")
     build = ReportBuild(sources.with_tables(case_file=merged), persist=True)
-    return write_report(build, out)
+    report = write_report(build, out)
+    build.remove_stored()
+    return report
+
+
+CASE_FILE_HISTORY_SQL = """
+WITH ch AS (
+  SELECT tenant, file_id AS id, changed_at AS valid_from, op, code, creation_date, status, identifier,
+         classification_id, active
+  FROM (SELECT *, row_number() OVER (PARTITION BY tenant, file_id, changed_at ORDER BY change_id DESC) AS rn
+        FROM file_changes) x
+  WHERE rn = 1
+), events AS (
+  SELECT tenant, id, CAST(NULL AS TIMESTAMPTZ) AS valid_from, 'insert' AS op, code, creation_date, status,
+         identifier, classification_id, active
+  FROM case_file
+  UNION ALL SELECT * FROM ch
+), timed AS (
+  SELECT *, lead(valid_from) OVER (PARTITION BY tenant, id ORDER BY valid_from NULLS FIRST) AS valid_to
+  FROM events
+)
+SELECT tenant, id,
+       CAST(row_number() OVER (PARTITION BY tenant, id ORDER BY valid_from NULLS FIRST) AS BIGINT) AS version,
+       valid_from, valid_to, code, creation_date, status, identifier, classification_id, active
+FROM timed WHERE op <> 'delete'
+"""
+
+
+def case_file_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each case file with the time it was valid, to explain
+    what earlier reports showed."""
+    sources = read_sources(spark, sf_dir)
+    return file_versions(sources.case_file, sources.table("file_changes"))

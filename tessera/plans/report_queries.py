@@ -18,7 +18,7 @@ from tessera.operators import cells as cl
 from tessera.operators import facts as fx
 from tessera.operators import layout as lay
 from tessera.operators import pivot as pv
-from tessera.operators.joins import bounded_broadcast, has_at_most, salted_join
+from tessera.operators.joins import bounded_broadcast, has_at_most, hot_keys, salted_join
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
 from tessera.schemas import LAYOUT_KEY
@@ -298,9 +298,17 @@ WHERE x.n_distinct >= 2
 
 def cell_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Cells whose competing writes disagree, with the winner."""
-    b = _build(spark, sf_dir)
+    return conflicts_of(_build(spark, sf_dir))
+
+
+def conflicts_of(b: ReportBuild, hot: DataFrame | None = None) -> DataFrame:
+    """The conflicting cells of a build. ``hot`` names the files (tenant, file_id)
+    whose values are spread over several tasks; by default those with very many writes."""
+    key = ["tenant", "file_id"]
+    if hot is None:
+        hot = hot_keys(b.sources.file_metadata, key)
     values = cl.value_counts(b.sources.file_metadata)
-    accepted_values = (values.join(b.files, ["tenant", "file_id"])
+    accepted_values = (salted_join(values, b.files, key, spread_by="value", hot=hot)
                        .withColumn("reason", fx.reject_reason())
                        .where(F.col("reason").isNull()))
     targets = bounded_broadcast(
@@ -470,7 +478,17 @@ def eav_report(spark: SparkSession, sf_dir: str, out_dir: str | None = None) ->
     once; catalog, layout and cells derive from that one read. The report
     is written partitioned by tenant and returned from the written table."""
     b = _build(spark, sf_dir, persist=True)
-    return write_report(b, out_dir or new_dir(spark, "eav_report"))
+    report = write_report(b, out_dir or new_dir(spark, "eav_report"))
+    b.remove_stored()
+    return report
+
+
+def clean_stored_builds(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write the report, then remove the intermediate tables its build stored,
+    which nothing reads any more. Returns what was removed: ``build, n_files, n_bytes``."""
+    b = _build(spark, sf_dir, persist=True)
+    write_report(b, new_dir(spark, "eav_report"))
+    return spark.createDataFrame([(b.build_id, *b.remove_stored())], "build string, n_files bigint, n_bytes bigint")
 
 
 def wide_report_one_tenant(spark: SparkSession, sf_dir: str,
@@ -479,10 +497,11 @@ def wide_report_one_tenant(spark: SparkSession, sf_dir: str,
 
     Without a tenant, the first tenant (binary order) with report rows is shown.
     Only that tenant's catalog, at most one row per column, reaches the driver."""
-    b = _build(spark, sf_dir, persist=True)
+    sources = read_sources(spark, sf_dir)
     if tenant is None:
-        first = b.layout.agg(F.min("tenant")).first()[0]
+        first = ReportBuild(sources).layout.agg(F.min("tenant")).first()[0]
         tenant = first if first is not None else ""
+    b = ReportBuild(sources.of_tenant(tenant), persist=True)
     keys = [r.column_key for r in
             b.catalog.where(F.col("tenant") == tenant).orderBy("row_no").select("column_key")
             .collect()]

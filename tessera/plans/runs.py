@@ -3,16 +3,20 @@
 A run is named by its slot (a local time such as 06:00). All tenants'
 reports are built together; each tenant's rows, in export order, are cut
 into parts of at most ``row_limit`` data rows and written as workbooks into
-the slot's folder. The manifest lists the files and tells whether every
-tenant produced one, so a run is sent whole or not at all.
+a new subfolder of the slot's folder. The slot's list of artifacts names the
+current subfolder, so a rerun replaces all files at once: parts and tenants that
+are gone are no longer listed. The manifest tells whether every tenant produced
+a file, so a run is sent whole or not at all.
 """
 
 from __future__ import annotations
 
 import functools
+import uuid
 from datetime import datetime
 
 from pyspark import cloudpickle
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -89,11 +93,13 @@ def workbook_rows(b: ReportBuild, run_slot, row_limit: int = xlsx.MAX_DATA_ROWS)
 
 def write_workbooks(b: ReportBuild, folder: str, run_slot,
                     row_limit: int = xlsx.MAX_DATA_ROWS) -> DataFrame:
-    """Write every (tenant, part) workbook into ``folder`` and return the
-    artifacts (one row per file), stored beside the workbooks."""
+    """Write every (tenant, part) workbook into a new subfolder of ``folder`` and
+    return the artifacts, one row per file. Their stored list replaces that of an
+    earlier run only when all files are written."""
     rows = workbook_rows(b, run_slot, row_limit)
     n_files = (rows.where(F.col("sheet_row") == 1).count()) or 1
-    target = local_path(folder)
+    run = uuid.uuid4().hex
+    target = local_path(f"{folder}/{run}")
     # The writer runs in Python on the executors; send its module by value so
     # executors need no installed copy of this package.
     cloudpickle.register_pickle_by_value(xlsx)
@@ -102,8 +108,19 @@ def write_workbooks(b: ReportBuild, folder: str, run_slot,
     artifacts = (rows.repartition(n_files, "tenant", "part")
                  .sortWithinPartitions("tenant", "part", "sheet_row")
                  .mapInArrow(write, ARTIFACT_SCHEMA))
-    artifacts.write.mode("overwrite").parquet(f"{folder}/_artifacts")
-    return b.facts.sparkSession.read.schema(ARTIFACT_SCHEMA).parquet(f"{folder}/_artifacts")
+    artifacts.withColumn("run", F.lit(run)).write.mode("overwrite").parquet(f"{folder}/_artifacts")
+    return stored_artifacts(b.sources.case_file.sparkSession, folder).drop("run")
+
+
+def stored_artifacts(spark: SparkSession, folder: str) -> DataFrame | None:
+    """The workbooks that the last run wrote into a slot's folder, each at
+    ``<folder>/<run>/<file_name>``; None before the first run."""
+    try:
+        return spark.read.schema(f"{ARTIFACT_SCHEMA}, run string").parquet(f"{folder}/_artifacts")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
 
 
 def export_workbooks(spark: SparkSession, sf_dir: str, row_limit: int = xlsx.MAX_DATA_ROWS,
@@ -111,7 +128,9 @@ def export_workbooks(spark: SparkSession, sf_dir: str, row_limit: int = xlsx.MAX
     """Write each tenant's report as XLSX workbooks split by ``row_limit``."""
     folder = slot_folder(out_dir or new_dir(spark, "workbooks"), run_slot)
     b = ReportBuild(read_sources(spark, sf_dir), persist=True)
-    return write_workbooks(b, folder, run_slot, row_limit)
+    artifacts = write_workbooks(b, folder, run_slot, row_limit)
+    b.remove_stored()
+    return artifacts
 
 
 def manifest(artifacts: DataFrame, tenants: DataFrame, run_slot) -> DataFrame:
@@ -128,11 +147,13 @@ def manifest(artifacts: DataFrame, tenants: DataFrame, run_slot) -> DataFrame:
 
 def run_manifest(spark: SparkSession, sf_dir: str, run_slot: str = DEFAULT_RUN_SLOT,
                  out_dir: str | None = None) -> DataFrame:
-    """Export the slot's workbooks and return the run's manifest row."""
-    folder = slot_folder(out_dir or new_dir(spark, "workbooks"), run_slot)
-    b = ReportBuild(read_sources(spark, sf_dir), persist=True)
-    artifacts = write_workbooks(b, folder, run_slot)
-    return manifest(artifacts, b.tenants, run_slot)
+    """The manifest row of the slot's workbooks in ``out_dir``, which holds the
+    exports of these tables. They are exported first if there are none yet."""
+    out_dir = out_dir or new_dir(spark, "workbooks")
+    artifacts = stored_artifacts(spark, slot_folder(out_dir, run_slot))
+    if artifacts is None:
+        artifacts = export_workbooks(spark, sf_dir, run_slot=run_slot, out_dir=out_dir)
+    return manifest(artifacts, read_sources(spark, sf_dir).case_file.select("tenant").distinct(), run_slot)
 
 
 def scheduled_run(b: ReportBuild, folder: str, run_slot,
@@ -153,7 +174,9 @@ def scheduled_report_run(spark: SparkSession, sf_dir: str, run_slot: str = DEFAU
     """One scheduled run: all workbooks of the slot plus its manifest."""
     folder = slot_folder(out_dir or new_dir(spark, "runs"), run_slot)
     b = ReportBuild(read_sources(spark, sf_dir), persist=True)
-    return scheduled_run(b, folder, run_slot)
+    written = scheduled_run(b, folder, run_slot)
+    b.remove_stored()
+    return written
 
 
 SCHEDULED_REPORT_RUN_SQL = report_sql(f"""

@@ -9,13 +9,13 @@ catalog growth) rebuild the report from the writes made up to a time.
 from __future__ import annotations
 
 import sys
-from datetime import datetime, timezone
+from datetime import datetime
 
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.functions.time import edition, run_slot, to_report_timezone
+from tessera.functions.time import edition, run_slot, to_report_timezone, utc_instant
 from tessera.operators.joins import bounded_broadcast
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
@@ -49,16 +49,6 @@ def _edition_sql(expr: str) -> str:
     return f"CASE WHEN hour({expr}) = 6 THEN 'morning' ELSE 'afternoon' END"
 
 
-def utc_instant(value) -> F.Column:
-    """A UTC timestamp literal (string or datetime) as an instant column."""
-    if isinstance(value, str):
-        value = datetime.fromisoformat(value)
-    if value.tzinfo is None:
-        value = value.replace(tzinfo=timezone.utc)
-    micros = int(value.timestamp() * 1_000_000)
-    return F.timestamp_micros(F.lit(micros))
-
-
 def with_slots(file_metadata: DataFrame) -> DataFrame:
     """Metadata rows with local time, run slot and edition."""
     return (file_metadata

@@ -7,7 +7,7 @@ type; nothing is trimmed, deduplicated or filtered here.
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, fields, replace
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +31,11 @@ class Sources:
         """A copy with some tables replaced, e.g. a filtered ``file_metadata``."""
         return replace(self, **tables)
 
+    def of_tenant(self, tenant: str) -> "Sources":
+        """The tables with one tenant's rows; the filter reaches the scans."""
+        return replace(self, **{f.name: df.where(F.col("tenant") == tenant) for f in fields(self)
+                                if (df := getattr(self, f.name)) is not None})
+
     def table(self, name: str) -> DataFrame:
         """The table called ``name``; an error if it was not loaded."""
         df = getattr(self, name)

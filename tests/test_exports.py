@@ -6,11 +6,11 @@ import os
 from datetime import datetime
 
 from tessera.plans.build import ReportBuild
-from tessera.plans.runs import scheduled_run, slot_folder, write_workbooks
+from tessera.plans.runs import run_manifest, scheduled_run, slot_folder, stored_artifacts, write_workbooks
 from tessera.sinks import xlsx
 from tessera.sinks.files import write_tenant_folders
 from tessera.sinks.sheet import long_cells, sheet_rows
-from tests.helpers import make_sources
+from tests.helpers import make_sources, write_sources
 
 W = datetime(2024, 2, 1, 12)
 SLOT = "2027-01-08 06:00:00"
@@ -40,6 +40,7 @@ def test_workbooks_split_and_read_back(spark, scratch):
     assert [artifacts[("T1", p)].n_rows for p in (1, 2, 3)] == [10, 10, 5]
     assert artifacts[("T2", 1)].n_rows == 0 and artifacts[("T2", 1)].n_cols == 4
     assert artifacts[("T1", 1)].n_cols == 12
+    folder = os.path.join(folder, stored_artifacts(spark, folder).first().run)
     expected = {}
     for r in sheet_rows(build).collect():
         expected.setdefault(r.tenant, {})[r.row_idx] = [
@@ -58,6 +59,23 @@ def test_workbooks_split_and_read_back(spark, scratch):
     assert not glob.glob(os.path.join(folder, ".*.tmp"))
 
 
+def test_rerun_replaces_all_workbooks(spark, scratch):
+    folder = slot_folder(scratch, SLOT)
+    write_workbooks(ReportBuild(_sources(spark), persist=True), folder, SLOT, row_limit=10)
+    write_workbooks(ReportBuild(_sources(spark, long_value="x" * 40_000), persist=True), folder, SLOT)
+    (now,) = stored_artifacts(spark, folder).collect()
+    assert now.tenant == "T2" and os.listdir(os.path.join(folder, now.run)) == [now.file_name]
+
+
+def test_manifest_lists_the_export_that_exists(spark, scratch):
+    sources = _sources(spark)
+    write_sources(sources, scratch)
+    artifacts = write_workbooks(ReportBuild(sources, persist=True), slot_folder(f"{scratch}/out", SLOT), SLOT, row_limit=10)
+    row = run_manifest(spark, scratch, SLOT, f"{scratch}/out").first()
+    assert row.file_names == sorted(r.file_name for r in artifacts.collect()) and len(row.file_names) == 4
+    assert (row.n_tenants, row.complete) == (2, True)
+
+
 def test_single_part_uses_plain_name(spark, scratch):
     build = ReportBuild(_sources(spark), persist=True)
     folder = slot_folder(scratch, SLOT)
