@@ -50,7 +50,10 @@ def format_conversations(turns: DataFrame, trained_role: str = "assistant") -> D
         opening = F.when(same_before, F.array(F.lit(NEXT))).otherwise(
             F.array(F.lit(ROLE), escape(t["role"]), F.lit(TEXT)))
         closing = F.when(same_after, F.array().cast("array<string>")).otherwise(F.array(F.lit(END)))
-        plain = lambda p: F.struct(p.alias("part"), F.lit(False).alias("loss"))
+
+        def plain(p: Column) -> Column:
+            return F.struct(p.alias("part"), F.lit(False).alias("loss"))
+
         own = F.struct(escape(t["text"]).alias("part"), (t["role"] == trained_role).alias("loss"))
         return F.concat(F.transform(opening, plain), F.array(own), F.transform(closing, plain))
 

@@ -112,7 +112,10 @@ def _candidates(text: Column) -> Column:
         size = F.length(value)
         before = F.substring(text, F.greatest(m["start"] - CONTEXT_CHARS, F.lit(0)) + 1,
                              F.least(m["start"], F.lit(CONTEXT_CHARS)))
-        share = lambda what: F.length(F.regexp_replace(value, what, "")) / size
+
+        def share(others: str) -> Column:
+            return F.length(F.regexp_replace(value, others, "")) / size
+
         features = F.array(
             F.lit(float(KINDS.index(kind))), size.cast("double"), share("[^0-9]"), share("[^A-Z]"), share("[0-9A-Za-z]"),
             before.rlike(CONTEXT[kind]).cast("double"), before.rlike(r"[=:][\x20\"']*$").cast("double"),
