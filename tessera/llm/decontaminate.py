@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.words import LETTERS, Slice, Words, covered, find_words, hash_windows, per_text, slices
+from tessera.llm.words import LETTERS, Slice, Words, covered, find_words, hash_windows, slices
 from tessera.session import ensure_checkpoint_dir
 
 WINDOW = 10
@@ -25,7 +25,7 @@ WINDOW = 10
 BLOCK_CHARS = 16_000_000
 
 PASSAGES = "array<struct<item:string,start:int,end:int>>"
-FOUND = f"n_words long, n_hit long, passages {PASSAGES}"
+FOUND = f"n_words long, hits array<struct<first:int,end:int>>, passages {PASSAGES}"
 
 
 class Windows(NamedTuple):
@@ -57,8 +57,21 @@ def _windows(items: pa.Table) -> Windows:
                    {k: list(v) for k, v in names.items()})
 
 
-def _search(part: Slice, windows: Windows) -> tuple[np.ndarray, np.ndarray, list[list[dict]]]:
-    """Per text of the slice: its words, those inside a hit, and the passages."""
+def _ranges(inside: np.ndarray, words: Words) -> list[list[dict]]:
+    """Per text: the runs of words marked in ``inside``, counted from the text's first word."""
+    ranges: list[list[dict]] = [[] for _ in words.counts()]
+    marked = np.flatnonzero(inside)
+    new = np.ones(len(marked) + 1, bool)
+    new[1:-1] = (np.diff(marked) > 1) | (np.diff(words.text[marked]) > 0)
+    edges = np.flatnonzero(new)
+    for first, last in zip(marked[edges[:-1]], marked[edges[1:] - 1]):
+        text = words.text[first]
+        ranges[text].append({"first": first - words.firsts[text], "end": last + 1 - words.firsts[text]})
+    return ranges
+
+
+def _search(part: Slice, windows: Windows) -> tuple[np.ndarray, list[list[dict]], list[list[dict]]]:
+    """Per text of the slice: its number of words, the ranges of words inside a hit, and the passages."""
     words = find_words(part, LETTERS, fold=True)
     inside = np.zeros(len(words.key), bool)
     runs: dict[tuple[int, str | None], list[list[int]]] = defaultdict(list)
@@ -82,34 +95,42 @@ def _search(part: Slice, windows: Windows) -> tuple[np.ndarray, np.ndarray, list
             zero = chars[part.bounds[text]]
             passages[text] += [{"item": item, "start": chars[words.start[a]] - zero,
                                 "end": chars[words.end[b - 1]] - zero} for a, b in spans]
-    return words.counts(), per_text(inside.astype(np.int64), words.firsts), passages
+    return words.counts(), _ranges(inside, words), passages
 
 
 def _find(windows: Windows, text: Column) -> Column:
     @F.arrow_udf(FOUND)
     def found(texts: pa.Array) -> pa.Array:
-        sizes, hits, passages = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], []
+        sizes, hits, passages = [np.zeros(0, np.int64)], [], []
         for part in slices(texts):
             size, hit, spans = _search(part, windows)
             sizes.append(size)
-            hits.append(hit)
+            hits += hit
             passages += spans
+        ranges = pa.list_(pa.struct([("first", pa.int32()), ("end", pa.int32())]))
         kind = pa.list_(pa.struct([("item", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
         return pa.StructArray.from_arrays(
-            [pa.array(np.concatenate(sizes)), pa.array(np.concatenate(hits)), pa.array(passages, kind)],
-            ["n_words", "n_hit", "passages"])
+            [pa.array(np.concatenate(sizes)), pa.array(hits, ranges), pa.array(passages, kind)],
+            ["n_words", "hits", "passages"])
 
     return found.asNondeterministic()(text)
 
 
+def _union_size(ranges: Column) -> Column:
+    """How many words lie in at least one of the ranges."""
+    state = F.struct(F.lit(0).alias("at"), F.lit(0).cast("long").alias("n"))
+    return F.aggregate(F.array_sort(ranges), state, lambda s, r: F.struct(
+        F.greatest(s["at"], r["end"]).alias("at"),
+        (s["n"] + F.greatest(r["end"] - F.greatest(s["at"], r["first"]), F.lit(0))).alias("n")), lambda s: s["n"])
+
+
 def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", out: str = "found") -> DataFrame:
     """``docs`` with a struct ``out``: the text's words, those inside a benchmark
     window, and the passages (item id as text, first and last code point, end
     exclusive).
 
     Words are runs of letters and digits, A-Z in lower case. An item of fewer
-    than ten words is looked up whole; null texts and items have no words. Beyond
-    one block of benchmark, a text's ``n_hit`` is the largest of any block."""
+    than ten words is looked up whole; null texts and items have no words."""
     items = benchmark.select(F.col("item_id").cast("string").alias("item"), F.col("text")).where("text is not null")
     chars = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = max(1, math.ceil(chars / BLOCK_CHARS))
@@ -122,9 +143,11 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", out
         ensure_checkpoint_dir(docs.sparkSession)
         old, new = F.col(out), F.col("_next")
         docs = docs.checkpoint().withColumn("_next", found).withColumn(out, F.struct(
-            old["n_words"].alias("n_words"), F.greatest(old["n_hit"], new["n_hit"]).alias("n_hit"),
+            old["n_words"].alias("n_words"), F.concat(old["hits"], new["hits"]).alias("hits"),
             F.concat(old["passages"], new["passages"]).alias("passages"))).drop("_next")
-    return docs
+    found = F.col(out)
+    return docs.withColumn(out, F.struct(found["n_words"].alias("n_words"), _union_size(found["hits"]).alias("n_hit"),
+                                         found["passages"].alias("passages")))
 
 
 def item_ids(passages: Column) -> Column:
