@@ -26,13 +26,18 @@ LEAST_MARGINAL = 0.5
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select|math)\b[^>]*>.*?(?:</\1\s*>|\Z)"
+    r"|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
+    r"|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
     r"|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _NAMED = re.compile(r"\b(class|id|role|main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark nobr q rp rt "
-                    "ruby s samp small span strike strong sub sup time tt u var wbr".split())
+                    "ruby s samp small span strike strong sub sup time tt u var wbr "
+                    # Formulas run on within their sentence.
+                    "math annotation annotation-xml maction menclose merror mfenced mfrac mi mmultiscripts mn mo mover "
+                    "mpadded mphantom mprescripts mroot mrow ms mspace msqrt mstyle msub msubsup msup mtable mtd mtext "
+                    "mtr munder munderover none semantics".split())
 _VOID = frozenset("area base col embed hr input link meta param source track".split())
 # What an opening tag closes if it is still open, up to the nearest other element.
 _CLOSES = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"},
