@@ -3,7 +3,8 @@
 Every data file holds one record after another: the payload's length (8 bytes),
 a masked CRC-32 of the length (4), the payload, and a masked CRC-32 of the
 payload (4), all little-endian. A payload is the document's id (8 bytes, signed),
-the bytes per token id (1) and the token ids. Beside each data file lies an
+the bytes per token id (1) and the token ids. A document without an id has 0 there,
+and 128 added to the byte after it. Beside each data file lies an
 index with the byte offset of every record, so that a reader can fetch records
 in any order.
 
@@ -32,6 +33,8 @@ TOKENIZER_FILE = "word_bpe_49k.json"
 MAX_WORDS = 1_200_000
 # Layouts: a payload's length and its sum, the sum after it, a payload's head.
 _HEAD, _SUM, _PAYLOAD = "<QI", "<I", "<qB"
+# Added to the bytes per token id if the document's id is null.
+_NO_ID = 128
 
 
 def masked_crc(data: bytes) -> int:
@@ -97,7 +100,7 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
     executors share.
 
     Returns one row per file: its number, name, records and token ids. A null
-    text is empty. Ids must not be null; rows with equal ids each get a record."""
+    text is empty. Null ids come first; rows with equal ids each get a record."""
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words = _word_ids(tokenizer)
         end = np.array([end_id], words.kind).tobytes()
@@ -110,7 +113,8 @@ def write_records(docs: DataFrame, folder: str, tokenizer: str, end_id: int = 1,
                     number = part.as_py()
                     data = store.open_output_stream(own)
                 ids = words.encode(value.as_py() or b"") + end
-                payload = struct.pack(_PAYLOAD, doc_id.as_py(), words.kind.itemsize) + ids
+                head = (doc_id.as_py(), words.kind.itemsize) if doc_id.is_valid else (0, words.kind.itemsize + _NO_ID)
+                payload = struct.pack(_PAYLOAD, *head) + ids
                 size = struct.pack("<Q", len(payload))
                 data.write(size + struct.pack(_SUM, masked_crc(size)) + payload + struct.pack(_SUM, masked_crc(payload)))
                 offsets.append(at)
@@ -168,6 +172,8 @@ def _batches(data: pa.NativeFile, start: int, size: int = 4 << 20) -> Iterator[p
         if len(payload) != length or struct.unpack(_SUM, data.read(4))[0] != masked_crc(payload):
             raise ValueError("a record's checksum does not match")
         doc_id, width = struct.unpack_from(_PAYLOAD, payload)
+        if width >= _NO_ID:
+            doc_id, width = None, width - _NO_ID
         ids = np.frombuffer(payload, f"<u{width}", offset=struct.calcsize(_PAYLOAD)).astype("<u4")
         rows.append((doc_id, start, ids.tobytes()))
         start += len(ids)
