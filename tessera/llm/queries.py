@@ -8,10 +8,11 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import bpe, chat, decontaminate, html_text, pii, quality_model, quality_rules, records, simhash, toxicity
+from tessera.llm import (bpe, chat, clustering, decontaminate, html_text, language, manifest, pii, quality_model,
+                         quality_rules, records, simhash, toxicity)
 from tessera.llm.labels import LABEL_LIMIT, fold, labelled_sample
 from tessera.session import work_dir
 
@@ -120,3 +121,34 @@ def token_records(spark: SparkSession, sf_dir: str) -> DataFrame:
     return (records.read_records(spark, folder, files)
             .select("doc_id", "start", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
                     F.crc32("ids").alias("ids_crc32")))
+
+
+def vector_clusters(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The cluster of each embedding of 64 components, out of 40 after five
+    rounds, with its distance and a digest of the cluster's centroid."""
+    found = clustering.cluster(table(spark, sf_dir, "embeddings"), k=40, dims=64, rounds=5, seed=2)
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
+
+
+def document_proofs(docs: DataFrame) -> DataFrame:
+    """Each document's leaf and proof in the Merkle tree over all ``docs``, and
+    whether the text in the column ``received`` still leads to its root."""
+    def leaf(text: str) -> Column:
+        return manifest.leaf_digest(*map(F.col, ("doc_id", "source", "lang", "n_chars", text)))
+
+    leaves = docs.select("doc_id", "source", leaf("text").alias("leaf"), leaf("received").alias("received"))
+    proven = manifest.manifest(leaves, group="source", order="doc_id")
+    return proven.select("doc_id", "leaf", "subroot", "root", manifest.proof_digest(F.col("proof")).alias("proof_sha256"),
+                         manifest.fold_proof(F.col("received"), F.col("proof")).alias("folded_root")
+                         ).withColumn("verified", F.col("folded_root") == F.col("root"))
+
+
+def document_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of each document. Documents in one fold of four are held
+    out: nothing is learnt from them."""
+    docs = table(spark, sf_dir, "documents")
+    held_out = fold(F.col("doc_id"), 4) == 2
+    found = language.predict(language.fit(docs.where(~held_out)), F.col("text"))
+    return (docs.select("doc_id", held_out.alias("held_out"), found.alias("found"))
+            .select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), "found.score"))
