@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.llm.spans import rest_joined, walk
 from tessera.llm.words import LETTERS, Slice, Words, covered, find_words, hash_windows, slices
 from tessera.session import ensure_checkpoint_dir
 
@@ -141,10 +142,10 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, text: str = "text", out
             docs = docs.withColumn(out, found)
             continue
         ensure_checkpoint_dir(docs.sparkSession)
-        old, new = F.col(out), F.col("_next")
-        docs = docs.checkpoint().withColumn("_next", found).withColumn(out, F.struct(
-            old["n_words"].alias("n_words"), F.concat(old["hits"], new["hits"]).alias("hits"),
-            F.concat(old["passages"], new["passages"]).alias("passages"))).drop("_next")
+        old, new = F.col(out)["old"], F.col(out)["new"]
+        docs = docs.checkpoint().withColumn(out, F.struct(F.col(out).alias("old"), found.alias("new"))).withColumn(
+            out, F.struct(old["n_words"].alias("n_words"), F.concat(old["hits"], new["hits"]).alias("hits"),
+                          F.concat(old["passages"], new["passages"]).alias("passages")))
     found = F.col(out)
     return docs.withColumn(out, F.struct(found["n_words"].alias("n_words"), _union_size(found["hits"]).alias("n_hit"),
                                          found["passages"].alias("passages")))
@@ -157,11 +158,10 @@ def item_ids(passages: Column) -> Column:
 
 def cut_passages(text: Column, passages: Column) -> Column:
     """The text without its passages, which may overlap."""
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
     by_start = F.array_sort(F.transform(passages, lambda p: F.struct(p["start"].alias("start"), p["end"].alias("end"))))
-    kept = F.aggregate(
-        by_start, state,
-        lambda s, p: F.struct(F.greatest(s["at"], p["end"]).alias("at"), F.concat(s["kept"], F.array(
-            F.substring(text, s["at"] + 1, F.greatest(p["start"] - s["at"], F.lit(0))))).alias("kept")),
-        lambda s: F.concat(F.array_join(s["kept"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(passages) > 0, kept).otherwise(text)
+
+    def keep(at: Column, passage: Column) -> tuple[Column, Column]:
+        before = F.substring(text, at + 1, F.greatest(passage["start"] - at, F.lit(0)))
+        return F.greatest(at, passage["end"]), F.array(before)
+
+    return F.when(F.size(passages) > 0, rest_joined(text, walk(by_start, keep, "array<string>"))).otherwise(text)

@@ -21,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.private_examples import EXAMPLES
+from tessera.llm.spans import rest_joined, walk
 
 # Possessive forms of the plain patterns, which match the same stretches without
 # trying a long run again from each of its characters.
@@ -65,17 +66,15 @@ def _matches(text: Column, pattern: str) -> Column:
     """The leftmost matches that do not overlap, as an array of (start, end, value)."""
     gaps = F.transform(F.split(text, pattern, -1), F.length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,value:string>>").alias("spans"))
 
-    def add(s: Column, z: Column) -> Column:
-        start = s["at"] + z["gap"]
-        end = start + F.length(z["value"])
-        return F.struct(end.alias("at"), F.concat(s["spans"], F.array(
-            F.struct(start.alias("start"), end.alias("end"), z["value"].alias("value")))).alias("spans"))
+    def add(at: Column, match: Column) -> tuple[Column, Column]:
+        start = at + match["gap"]
+        end = start + F.length(match["value"])
+        return end, F.array(F.struct(start.alias("start"), end.alias("end"), match["value"].alias("value")))
 
     pairs = F.zip_with(F.slice(gaps, 1, F.size(found)), found, lambda gap, value: F.struct(
         gap.alias("gap"), value.alias("value")))
-    return F.aggregate(pairs, state, add, lambda s: s["spans"])
+    return walk(pairs, add, "array<struct<start:int,end:int,value:string>>")["out"]
 
 
 def _holds(kind: str, match: Column) -> Column:
@@ -199,11 +198,9 @@ def redact(text: Column, spans: Column) -> Column:
     ``[email]``; overlapping spans share the first one's."""
     names = F.array(*(F.lit(f"[{kind}]") for kind in KINDS))
     ordered = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), s["kind"].alias("kind"))))
-    state = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"))
-    cut = F.aggregate(
-        ordered, state,
-        lambda s, p: F.struct(F.greatest(s["at"], p["end"]).alias("at"), F.when(p["start"] >= s["at"], F.concat(
-            s["kept"], F.array(F.substring(text, s["at"] + 1, p["start"] - s["at"]), F.get(names, p["kind"]))))
-            .otherwise(s["kept"]).alias("kept")),
-        lambda s: F.concat(F.array_join(s["kept"], ""), F.substring(text, s["at"] + 1, F.length(text))))
-    return F.when(F.size(spans) > 0, cut).otherwise(text)
+
+    def replace(at: Column, span: Column) -> tuple[Column, Column]:
+        parts = F.array(F.substring(text, at + 1, span["start"] - at), F.get(names, span["kind"]))
+        return F.greatest(at, span["end"]), F.when(span["start"] >= at, parts).otherwise(F.array().cast("array<string>"))
+
+    return F.when(F.size(spans) > 0, rest_joined(text, walk(ordered, replace, "array<string>"))).otherwise(text)
