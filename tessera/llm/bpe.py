@@ -18,6 +18,7 @@ import codecs
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from hashlib import sha256
 from itertools import chain
 
 import numpy as np
@@ -32,10 +33,10 @@ PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\
            r"|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+")
 # Neighbouring tokens, and words, that a Python process remembers.
 MAX_PAIRS = 500_000
-MAX_WORDS = 200_000
+MAX_WORDS = 150_000
 # Characters of text encoded together, pieces of text read side by side, and the
 # most bytes of such a piece.
-GROUP_CHARS = 2_000_000
+GROUP_CHARS = 1_000_000
 SIDE_BY_SIDE = 8192
 SHORT = 64
 # Bytes of a longer piece read before its tokens are written.
@@ -316,20 +317,35 @@ def encode(ranks: bytes, text: Column) -> Column:
     return ids.asNondeterministic()(text)
 
 
+def _text(tokens: list[bytes], packed: bytes) -> str:
+    """The text of packed ids, decoded run by run by an incremental UTF-8 reader."""
+    numbers = np.frombuffer(packed, "<u4")
+    stream = codecs.getincrementaldecoder("utf-8")("replace")
+    runs = [stream.decode(b"".join([tokens[i] for i in numbers[at:at + DECODE_IDS].tolist()]))
+            for at in range(0, len(numbers), DECODE_IDS)]
+    return "".join([*runs, stream.decode(b"", final=True)])
+
+
 def decode(ranks: bytes, ids: Column) -> Column:
-    """The text of packed ids, decoded run by run; bytes that are not UTF-8
-    become U+FFFD, and a null or empty sequence an empty text."""
+    """The text of packed ids; bytes that are not UTF-8 become U+FFFD, and a null
+    or empty sequence an empty text."""
     @F.arrow_udf("string")
     def text(sequences: pa.Array) -> pa.Array:
         tokens = _tokens(ranks)
+        return pa.array((_text(tokens, packed.as_py() or b"") for packed in sequences), pa.string())
+
+    return text.asNondeterministic()(ids)
 
-        def one(packed: bytes) -> str:
-            numbers = np.frombuffer(packed, "<u4")
-            stream = codecs.getincrementaldecoder("utf-8")("replace")
-            runs = [stream.decode(b"".join([tokens[i] for i in numbers[at:at + DECODE_IDS].tolist()]))
-                    for at in range(0, len(numbers), DECODE_IDS)]
-            return "".join([*runs, stream.decode(b"", final=True)])
 
-        return pa.array((one(packed.as_py() or b"") for packed in sequences), pa.string())
+def round_trip(ranks: bytes, text: Column) -> Column:
+    """A struct of a text's ``ids`` (see ``encode``) and the SHA-256 of what they
+    decode to, ``decoded_sha256``. One Python process does both, so the vocabulary is held once."""
+    @F.arrow_udf("ids binary, decoded_sha256 string")
+    def both(texts: pa.Array) -> pa.Array:
+        encoder = _encoder(ranks)
+        ids = [packed for group in _groups(texts) for packed in encoder.encode(group)]
+        digests = [sha256(_text(encoder.transducer.tokens, packed).encode()).hexdigest() for packed in ids]
+        return pa.StructArray.from_arrays([pa.array(ids, pa.binary()), pa.array(digests, pa.string())],
+                                          ["ids", "decoded_sha256"])
 
-    return text.asNondeterministic()(ids)
+    return both.asNondeterministic()(text)

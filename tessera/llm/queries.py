@@ -80,10 +80,9 @@ def benchmark_hits(spark: SparkSession, sf_dir: str) -> DataFrame:
 def token_round_trips(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Byte-level BPE ids of each document, and the text decoded from them, as digests."""
     ranks = bpe.read_ranks(bpe.default_ranks())
-    encoded = table(spark, sf_dir, "documents").select("doc_id", bpe.encode(ranks, F.col("text")).alias("ids"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
-                          F.sha2("ids", 256).alias("ids_sha256"),
-                          F.sha2(bpe.decode(ranks, F.col("ids")).cast("binary"), 256).alias("decoded_sha256"))
+    encoded = table(spark, sf_dir, "documents").select("doc_id", bpe.round_trip(ranks, F.col("text")).alias("t"))
+    return encoded.select("doc_id", (F.octet_length("t.ids") / 4).cast("long").alias("n_tokens"),
+                          F.sha2("t.ids", 256).alias("ids_sha256"), "t.decoded_sha256")
 
 
 def page_texts(spark: SparkSession, sf_dir: str) -> DataFrame:

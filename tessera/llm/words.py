@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 
 # Bytes of text handled at once; the arrays made from them take about 40 times as much.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 SPACES = b"\x20\x09\x0a\x0b\x0c\x0d"
 _LETTERS = np.zeros(256, np.uint8)
