@@ -100,12 +100,17 @@ class ReportBuild:
     @cached_property
     def targeted(self) -> DataFrame:
         """Accepted aggregated facts with the ``row_no`` their values land in."""
-        small = self.catalog if self.match_group else self.targets
-        small = bounded_broadcast(small, self.max_broadcast_rows)
+        small = self.checked(self.catalog if self.match_group else self.targets)
         if self.match_group:
             return cl.targeted_facts(self.accepted, small, None, match_group=True)
         return cl.targeted_facts(self.accepted, None, small)
 
+    def checked(self, small: DataFrame) -> DataFrame:
+        """A catalog-sized side of a join, broadcast if a count finds it small. Without
+        stored facts a count would work them all out once more, so the choice is left
+        to adaptive execution, which knows the size by then."""
+        return bounded_broadcast(small, self.max_broadcast_rows) if self.persist else small
+
     @cached_property
     def cells(self) -> DataFrame:
         """``tenant, code, row_no, value, seq, file_id, written_at``."""

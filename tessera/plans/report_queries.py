@@ -18,7 +18,7 @@ from tessera.operators import cells as cl
 from tessera.operators import facts as fx
 from tessera.operators import layout as lay
 from tessera.operators import pivot as pv
-from tessera.operators.joins import bounded_broadcast, has_at_most, hot_keys, salted_join
+from tessera.operators.joins import has_at_most, hot_keys, salted_join
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
 from tessera.schemas import LAYOUT_KEY
@@ -311,9 +311,7 @@ def conflicts_of(b: ReportBuild, hot: DataFrame | None = None) -> DataFrame:
     accepted_values = (salted_join(values, b.files, key, spread_by="value", hot=hot)
                        .withColumn("reason", fx.reject_reason())
                        .where(F.col("reason").isNull()))
-    targets = bounded_broadcast(
-        b.targets.select("tenant", "variable", F.col("target_row_no").alias("row_no")),
-        b.max_broadcast_rows)
+    targets = b.checked(b.targets.select("tenant", "variable", F.col("target_row_no").alias("row_no")))
     targeted = accepted_values.join(targets, ["tenant", "variable"])
     return cl.cell_conflicts(targeted, b.cells)
 
@@ -329,7 +327,7 @@ GROUP BY c.tenant, c.code
 def attribute_map(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Per code, a sparse map from column key to winning value."""
     b = _build(spark, sf_dir)
-    return cl.attribute_map(b.cells, bounded_broadcast(b.catalog, b.max_broadcast_rows))
+    return cl.attribute_map(b.cells, b.checked(b.catalog))
 
 
 REPORT_VALUES_SQL = report_sql("""
@@ -376,8 +374,7 @@ def filter_known_variables(spark: SparkSession, sf_dir: str,
     b = _build(spark, sf_dir)
     pinned = cat.number_catalog(
         b.accepted.where(F.col("group_name") != F.lit(pinned_without_group)))
-    known = bounded_broadcast(pinned.select("tenant", "variable").distinct(),
-                              b.max_broadcast_rows)
+    known = b.checked(pinned.select("tenant", "variable").distinct())
     return (_report_values(b).join(known, ["tenant", "variable"], "left_semi")
             .select("tenant", "value", "group_name", "variable", "code", "seq"))
 

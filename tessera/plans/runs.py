@@ -16,7 +16,6 @@ import uuid
 from datetime import datetime
 
 from pyspark import cloudpickle
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +25,7 @@ from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
 from tessera.session import local_path, new_dir
 from tessera.sinks import xlsx
+from tessera.sinks.published import publish, published
 from tessera.sinks.sheet import numbered_report, typed
 from tessera.sources.tables import read_sources
 
@@ -86,7 +86,7 @@ def workbook_rows(b: ReportBuild, run_slot, row_limit: int = xlsx.MAX_DATA_ROWS)
     return (data.unionByName(header)
             .join(F.broadcast(blocked_tenants(b)), "tenant", "left_anti")
             .join(F.broadcast(parts), "tenant")
-            .withColumn("file_name", F.replace(named, F.lit("/"), F.lit("%2F")))
+            .withColumn("file_name", F.replace(F.replace(named, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F")))
             .withColumn("types", typed())
             .select("tenant", "part", "file_name", "sheet_row", "texts", "types"))
 
@@ -108,19 +108,16 @@ def write_workbooks(b: ReportBuild, folder: str, run_slot,
     artifacts = (rows.repartition(n_files, "tenant", "part")
                  .sortWithinPartitions("tenant", "part", "sheet_row")
                  .mapInArrow(write, ARTIFACT_SCHEMA))
-    artifacts.withColumn("run", F.lit(run)).write.mode("overwrite").parquet(f"{folder}/_artifacts")
-    return stored_artifacts(b.sources.case_file.sparkSession, folder).drop("run")
+    artifacts.withColumn("run", F.lit(run)).write.parquet(f"{folder}/_artifacts/{run}")
+    spark = b.sources.case_file.sparkSession
+    publish(spark, folder, run)
+    return stored_artifacts(spark, folder).drop("run")
 
 
 def stored_artifacts(spark: SparkSession, folder: str) -> DataFrame | None:
-    """The workbooks that the last run wrote into a slot's folder, each at
+    """The workbooks of the last complete run into a slot's folder, each at
     ``<folder>/<run>/<file_name>``; None before the first run."""
-    try:
-        return spark.read.schema(f"{ARTIFACT_SCHEMA}, run string").parquet(f"{folder}/_artifacts")
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        return None
+    return published(spark, folder, "_artifacts", f"{ARTIFACT_SCHEMA}, run string")
 
 
 def export_workbooks(spark: SparkSession, sf_dir: str, row_limit: int = xlsx.MAX_DATA_ROWS,

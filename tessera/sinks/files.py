@@ -47,8 +47,9 @@ def partition_folder(column: str, value: str) -> str:
 
 def write_tenant_folders(b: ReportBuild, out: str, fmt: str = "csv",
                          max_parallel: int = 4) -> DataFrame:
-    """Write each tenant's wide report into ``<out>/tenant=<tenant>``; a
-    rerun replaces the folders. Returns rows and columns per tenant."""
+    """Write each tenant's wide report into ``<out>/tenant=<tenant>``; a rerun
+    replaces the folders, and leaves tenants that are gone a header without rows.
+    Returns rows and columns per tenant."""
     if fmt not in FORMATS:
         raise ValueError(f"format must be one of {FORMATS}")
     spark = b.facts.sparkSession
@@ -56,7 +57,9 @@ def write_tenant_folders(b: ReportBuild, out: str, fmt: str = "csv",
     keys_by_tenant: dict[str, list[str]] = {}
     for row in b.columns.select("tenant", "column_keys").collect():
         keys_by_tenant[row.tenant] = list(row.column_keys)
-    tenants = [r.tenant for r in b.tenants.collect()]
+    b.tenants.coalesce(1).write.mode("append").parquet(f"{out}/_tenants")
+    written = spark.read.schema("tenant string").parquet(f"{out}/_tenants").distinct()
+    tenants = [r.tenant for r in written.collect()]
 
     def write(tenant: str) -> None:
         keys = keys_by_tenant.get(tenant, [])

@@ -56,7 +56,9 @@ def _maintain(spark: SparkSession, static: Sources, metadata_dir: str, out_dir:
         path = _store_batch(batch, batch_id, store)
         tenants = batch_tenants(spark.read.schema(WRITES_SCHEMA).parquet(path))
         if tenants:
-            output(_rebuild(spark, static, store, tenants))
+            build = _rebuild(spark, static, store, tenants)
+            output(build)
+            build.remove_stored()
 
     run_available(stream, checkpoint, handle)
 

@@ -5,6 +5,8 @@ import glob
 import os
 from datetime import datetime
 
+import pytest
+
 from tessera.plans.build import ReportBuild
 from tessera.plans.runs import run_manifest, scheduled_run, slot_folder, stored_artifacts, write_workbooks
 from tessera.sinks import xlsx
@@ -160,3 +162,17 @@ def test_wide_report_matches_array_report(spark, data_root):
     expected = sorted((r.pais, r.code, r.creation_date.strftime("%m/%d/%Y %H:%M:%S"), r.status, *r.cells)
                       for r in build.report.where(f"tenant = '{tenant}'").collect())
     assert sorted(tuple(r) for r in wide.collect()) == expected
+
+
+def test_failed_run_keeps_the_last_workbooks(spark, scratch, monkeypatch):
+    def broken(batches, folder):
+        raise OSError("disk full")
+        yield
+
+    sources = make_sources(spark, [("T", 1, "N")], [("T", 7, "A", None, "Open", None, 1, 1)])
+    write_workbooks(ReportBuild(sources), scratch, SLOT)
+    before = stored_artifacts(spark, scratch).collect()
+    monkeypatch.setattr(xlsx, "write_parts", broken)
+    with pytest.raises(Exception, match="disk full"):
+        write_workbooks(ReportBuild(sources), scratch, SLOT)
+    assert len(before) == 1 and stored_artifacts(spark, scratch).collect() == before
