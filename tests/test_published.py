@@ -4,10 +4,11 @@ from datetime import datetime, timezone
 
 import pytest
 
-from tessera.plans.attributes import TYPED_ATTRIBUTES_SQL, typed_attributes, write_attributes
+from tessera.plans.attributes import ATTRIBUTES_SCHEMA, TYPED_ATTRIBUTES_SQL, typed_attributes, write_attributes
 from tessera.plans.build import ReportBuild
 from tessera.plans.collation import COLLATED_REPORT_SQL, collated_report
 from tessera.plans.strict import STRICT_REPORT_RUN_SQL, published_report, strict_report_run, strict_run
+from tessera.sinks.published import published
 from tests.helpers import duck_rows, make_sources, rows_of
 
 DAY = datetime(2024, 1, 1)
@@ -46,8 +47,6 @@ def test_failed_run_keeps_the_attributes(spark, scratch):
         "tenant", "file_id", "group_name", "name", "raise_error('lost') as value", "active", "seq", "written_at"))
     with pytest.raises(Exception, match="lost"):
         write_attributes(ReportBuild(broken), scratch)
-    from tessera.plans.attributes import ATTRIBUTES_SCHEMA
-    from tessera.sinks.published import published
     assert rows_of(published(spark, scratch, "attributes", ATTRIBUTES_SCHEMA)) == before
 
 
