@@ -30,32 +30,57 @@ FOUND = f"n_words long, hits array<struct<first:int,end:int>>, passages {PASSAGE
 
 
 class Windows(NamedTuple):
-    """For each window length: sorted hashes, and the items of each window's words."""
-    hashes: dict[int, np.ndarray]
-    items: dict[bytes, list[str | None]]
+    """All windows of a block of items, as arrays, so an index takes a few times its texts.
+
+    ``text`` holds the words in lower case, each followed by a space. For each window
+    length, sorted by hash: the hashes, the items' places in ``ids``, and where in
+    ``text`` the windows start."""
+    text: bytes
+    ids: list[str | None]
+    by_length: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 
 def _words_of(part: Slice, words: Words, first: int, n: int) -> bytes:
-    return b" ".join(part.data[a:b].tobytes().lower()
-                     for a, b in zip(words.start[first:first + n], words.end[first:first + n]))
+    return b"".join(part.data[a:b].tobytes().lower() + b" "
+                    for a, b in zip(words.start[first:first + n], words.end[first:first + n]))
+
+
+def _spaced(part: Slice, words: Words) -> tuple[bytes, np.ndarray]:
+    """All words of a slice as ``_words_of`` writes them, and where each starts."""
+    sizes = words.end - words.start
+    start = np.cumsum(sizes + 1) - sizes - 1
+    text = np.full(int(sizes.sum()) + len(sizes), 0x20, np.uint8)
+    within = np.arange(int(sizes.sum())) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    text[np.repeat(start, sizes) + within] = part.data[np.repeat(words.start, sizes) + within]
+    return text.tobytes().lower(), start
+
+
+def _by_hash(key: np.ndarray, item: np.ndarray, start: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Windows sorted by hash and item, those repeated within an item once."""
+    order = np.lexsort((item, key))
+    key, item = key[order], item[order]
+    new = np.ones(len(key), bool)
+    new[1:] = (key[1:] != key[:-1]) | (item[1:] != item[:-1])
+    return key[new], item[new].astype(np.int32), start[order][new]
 
 
 def _windows(items: pa.Table) -> Windows:
     """Every window of WINDOW words, or the one window of a shorter item."""
-    hashes, names = defaultdict(list), defaultdict(dict)
-    ids = items["item"].to_pylist()
+    texts, size, found = [], 0, defaultdict(list)
     for chunk, offset in zip(items["text"].chunks, np.cumsum([0, *map(len, items["text"].chunks)])):
         for part in slices(chunk):
             words = find_words(part, LETTERS, fold=True)
+            text, start = _spaced(part, words)
             sizes = np.minimum(words.counts(), WINDOW)
-            for n in np.unique(sizes[sizes > 0]):
-                first, key = hash_windows(words, int(n))
-                for f, k in zip(first, key):
-                    if sizes[words.text[f]] == n:
-                        hashes[int(n)].append(k)
-                        names[_words_of(part, words, f, n)][ids[offset + part.first + words.text[f]]] = True
-    return Windows({n: np.unique(np.array(h, np.uint64)) for n, h in hashes.items()},
-                   {k: list(v) for k, v in names.items()})
+            for n in np.unique(sizes[sizes > 0]).tolist():
+                first, key = hash_windows(words, n)
+                own = sizes[words.text[first]] == n
+                first = first[own]
+                found[n].append((key[own], offset + part.first + words.text[first], size + start[first]))
+            texts.append(text)
+            size += len(text)
+    return Windows(b"".join(texts), items["item"].to_pylist(),
+                   {n: _by_hash(*map(np.concatenate, zip(*runs))) for n, runs in found.items()})
 
 
 def _ranges(inside: np.ndarray, words: Words) -> list[list[dict]]:
@@ -76,14 +101,18 @@ def _search(part: Slice, windows: Windows) -> tuple[np.ndarray, list[list[dict]]
     words = find_words(part, LETTERS, fold=True)
     inside = np.zeros(len(words.key), bool)
     runs: dict[tuple[int, str | None], list[list[int]]] = defaultdict(list)
-    for n, hashes in windows.hashes.items():
+    for n, (hashes, items, starts) in windows.by_length.items():
         first, key = hash_windows(words, n)
-        near = np.minimum(np.searchsorted(hashes, key), len(hashes) - 1)
+        left = np.searchsorted(hashes, key)
+        hit = hashes[np.minimum(left, len(hashes) - 1)] == key
         sure = []
-        for f in first[hashes[near] == key]:
-            for item in windows.items.get(_words_of(part, words, f, n), ()):
+        for f, a, b in zip(first[hit], left[hit], np.searchsorted(hashes, key[hit], "right")):
+            own = _words_of(part, words, f, n)
+            for item, start in zip(items[a:b], starts[a:b]):
+                if not windows.text.startswith(own, start):
+                    continue
                 sure.append(f)
-                run = runs[int(words.text[f]), item]
+                run = runs[int(words.text[f]), windows.ids[item]]
                 if run and f <= run[-1][1]:
                     run[-1][1] = f + n
                 else:

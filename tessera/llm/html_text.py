@@ -28,7 +28,7 @@ _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<svg\b(?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+(?<=/)>"
     r"|<(script|style|title|textarea|noscript|template|iframe|svg|select)\b[^>]*>.*?(?:</\1\s*>|\Z)"
-    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)>"
+    r"|<(/?)([a-z][^\s/>]*)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+|[^>]*+)(?:>|\Z)"
     r"|<[!?][^>]*(?:>|\Z)", re.S | re.I)
 _NAMED = re.compile(r"\b(class|id|role|main)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))", re.I)
 _WORD = re.compile(r"[a-z]+")
@@ -55,6 +55,8 @@ def parse(page: str) -> list[Node]:
     """The tree of a page, parents before children; text blocks are leaves."""
     nodes = [Node(0, (), None, None)]
     stack = [("", 0)]
+    # How many elements of each name are open.
+    opened = Counter()
     words: list[str] = []
     linked = links = at = 0
 
@@ -69,6 +71,11 @@ def parse(page: str) -> list[Node]:
         words.clear()
         linked = 0
 
+    def close_element() -> str:
+        name, _ = stack.pop()
+        opened[name] -= 1
+        return name
+
     for token in _TOKEN.finditer(page):
         if token.start() > at:
             words.append(page[at:token.start()])
@@ -82,14 +89,14 @@ def parse(page: str) -> list[Node]:
         elif name:
             close_block()
             if token[2]:
-                if any(name == open_name for open_name, _ in stack):
-                    while stack.pop()[0] != name:
+                if opened[name]:
+                    while close_element() != name:
                         pass
                 continue
             if stack[-1][0] == "p":
-                stack.pop()
+                close_element()
             while stack[-1][0] in _CLOSES.get(name, ()):
-                stack.pop()
+                close_element()
             if name in _VOID:
                 continue
             looks, label = [f"tag {name}"], None
@@ -100,6 +107,7 @@ def parse(page: str) -> list[Node]:
                     looks += [f"name {word}" for word in _WORD.findall("".join(value).lower())]
             nodes.append(Node(stack[-1][1], tuple(looks), None, label))
             stack.append((name, len(nodes) - 1))
+            opened[name] += 1
     words.append(page[at:])
     close_block()
     return nodes
