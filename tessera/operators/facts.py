@@ -79,15 +79,6 @@ def attribute_writes(file_metadata: DataFrame) -> DataFrame:
                  F.min("written_at").alias("first_written_at")))
 
 
-def merge_writes(writes: DataFrame) -> DataFrame:
-    """Combine aggregated writes of several batches into one row per
-    (tenant, file, group, variable); every part is a max, sum or min, so the
-    result does not depend on how the rows were split into batches."""
-    return (writes.groupBy("tenant", "file_id", "group_name", "variable")
-            .agg(F.max("win").alias("win"), F.sum("n_rows").alias("n_rows"),
-                 F.min("first_written_at").alias("first_written_at")))
-
-
 def reject_reason(fields=REQUIRED_FIELDS):
     """The first required field that is NULL, or NULL if none is."""
     expr = None

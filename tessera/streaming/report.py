@@ -1,66 +1,75 @@
 """Keep the report (or its cells) current while file_metadata streams in.
 
-Each micro-batch is reduced to per-(file, attribute) aggregates (winning
-write, row count, first write time) and stored under its batch id, so a
-replayed batch overwrites itself and changes nothing. Then the tenants the
-batch touches are rebuilt from all stored batches plus the static tables,
-and only their partitions of the output are replaced. A full rebuild per
-touched tenant is needed because a new attribute renumbers later columns;
-it reads the stored aggregates, not the raw rows.
+Spark's streaming state holds, for each attribute of each file, the winning write,
+the row count and the first write time. A micro-batch reads and changes the state
+of its own attributes only, and notes under its id which tenants they belong to.
+Once all input is read, those tenants are built anew from the state and the static
+tables, and their partitions of the output replaced, so a backlog of many batches
+costs one build. A new attribute moves later columns, hence whole tenants.
+
+A run that dies is repeated from its checkpoint: the state goes back to the last
+complete batch, and tenants not yet published stay noted. A new checkpoint starts
+with no state, so it has to read all metadata again.
+
+The state keeps the number of partitions of the first run; set
+``spark.sql.shuffle.partitions`` for the metadata expected in the long run.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.facts import attribute_writes, merge_writes
+from tessera.operators.facts import attribute_writes
 from tessera.plans.build import ReportBuild
 from tessera.plans.report_queries import REPORT_SCHEMA
 from tessera.schemas import FILE_METADATA, LAYOUT_KEY
 from tessera.sources.tables import Sources
-from tessera.streaming.common import (batch_tenants, ensure_table, only_tenants,
-                                      overwrite_tenants, read_stream, run_available)
-
-WRITES_SCHEMA = ("tenant string, file_id bigint, group_name string, variable string, "
-                 "win struct<seq: bigint, value: string, written_at: timestamp>, n_rows bigint, "
-                 "first_written_at timestamp, batch_id bigint")
+from tessera.streaming.common import ensure_table, only_tenants, read_stream, replace_tenants, run_available
 
+CHANGED_SCHEMA = "tenant string, batch_id bigint"
+PUBLISHED_SCHEMA = "batch_id bigint"
 CELLS_SCHEMA = "tenant string, code string, row_no bigint, value string"
 
 
-def _store_batch(batch: DataFrame, batch_id: int, store: str) -> str | None:
-    """Store a micro-batch's aggregated writes under its id; returns the path."""
-    path = f"{store}/batch_id={batch_id}"
-    writes = attribute_writes(batch)
-    writes.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy("tenant").parquet(path)
-    return path
+def stored_writes(spark: SparkSession, checkpoint: str) -> DataFrame:
+    """The streaming state as ``attribute_writes`` returns it, as of the last complete batch."""
+    state = spark.read.format("statestore").load(checkpoint)
+    return state.select("key.tenant", "key.file_id", "key.group_name", F.col("key.name").alias("variable"),
+                        F.col("value.max").alias("win"), F.col("value.count").alias("n_rows"),
+                        F.col("value.min").alias("first_written_at"))
 
 
-def _rebuild(spark: SparkSession, static: Sources, store: str, tenants: list[str]) -> ReportBuild:
-    stored = only_tenants(spark.read.schema(WRITES_SCHEMA).parquet(store), tenants)
-    writes = merge_writes(stored.drop("batch_id"))
+def _build(spark: SparkSession, static: Sources, writes: DataFrame, tenants: list[str]) -> ReportBuild:
     sources = static.with_tables(
         classification=only_tenants(static.classification, tenants),
         case_file=only_tenants(static.case_file, tenants),
         applicant=only_tenants(static.applicant, tenants))
-    return ReportBuild(sources, writes=writes, persist=True)
+    return ReportBuild(sources, writes=only_tenants(writes, tenants), persist=True)
 
 
-def _maintain(spark: SparkSession, static: Sources, metadata_dir: str, out_dir: str,
-              checkpoint: str, output, glob: str | None, max_files_per_trigger: int | None) -> None:
-    store = f"{out_dir}/batches"
-    stream = read_stream(spark, metadata_dir, FILE_METADATA, glob, max_files_per_trigger)
+def _maintain(spark: SparkSession, static: Sources, metadata_dir: str, target: str, checkpoint: str,
+              output: Callable[[ReportBuild], DataFrame], glob: str | None, max_files_per_trigger: int | None) -> None:
+    query, changed, published = (f"{checkpoint}/{part}" for part in ("query", "changed", "published"))
+    ensure_table(spark, changed, CHANGED_SCHEMA, "batch_id")
+    ensure_table(spark, published, PUBLISHED_SCHEMA, None)
 
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        path = _store_batch(batch, batch_id, store)
-        tenants = batch_tenants(spark.read.schema(WRITES_SCHEMA).parquet(path))
-        if tenants:
-            build = _rebuild(spark, static, store, tenants)
-            output(build)
-            build.remove_stored()
+    def note_tenants(batch: DataFrame, batch_id: int) -> None:
+        batch.select("tenant").distinct().write.mode("overwrite").parquet(f"{changed}/batch_id={batch_id}")
+
+    stream = read_stream(spark, metadata_dir, FILE_METADATA, glob, max_files_per_trigger)
+    run_available(attribute_writes(stream), query, note_tenants, "update")
 
-    run_available(stream, checkpoint, handle)
+    last = spark.read.schema(PUBLISHED_SCHEMA).parquet(published).agg(F.max("batch_id")).first()[0]
+    waiting = spark.read.schema(CHANGED_SCHEMA).parquet(changed).where(F.col("batch_id") > (-1 if last is None else last))
+    newest = {r.tenant: r.batch_id for r in waiting.groupBy("tenant").agg(F.max("batch_id").alias("batch_id")).collect()}
+    if newest:
+        build = _build(spark, static, stored_writes(spark, query), sorted(newest))
+        replace_tenants(output(build), target, sorted(newest))
+        build.remove_stored()
+        spark.createDataFrame([(max(newest.values()),)], PUBLISHED_SCHEMA).write.mode("append").parquet(published)
 
 
 def refresh_report(spark: SparkSession, static: Sources, metadata_dir: str, out_dir: str,
@@ -70,12 +79,7 @@ def refresh_report(spark: SparkSession, static: Sources, metadata_dir: str, out_
     (partitioned by tenant) equal to the batch report over what has arrived."""
     target = f"{out_dir}/report"
     ensure_table(spark, target, REPORT_SCHEMA)
-
-    def output(b: ReportBuild) -> None:
-        overwrite_tenants(b.report, target)
-
-    _maintain(spark, static, metadata_dir, out_dir, checkpoint, output, glob,
-              max_files_per_trigger)
+    _maintain(spark, static, metadata_dir, target, checkpoint, lambda build: build.report, glob, max_files_per_trigger)
     return spark.read.schema(REPORT_SCHEMA).parquet(target).select(*LAYOUT_KEY, "cells")
 
 
@@ -86,11 +90,6 @@ def stream_cells(spark: SparkSession, static: Sources, metadata_dir: str, out_di
     last-write-wins cells over what has arrived."""
     target = f"{out_dir}/cells"
     ensure_table(spark, target, CELLS_SCHEMA)
-
-    def output(b: ReportBuild) -> None:
-        overwrite_tenants(b.cells.select("tenant", "code", "row_no", "value"), target)
-
-    _maintain(spark, static, metadata_dir, out_dir, checkpoint, output, glob,
-              max_files_per_trigger)
-    return spark.read.schema(CELLS_SCHEMA).parquet(target).select(
-        "tenant", "code", "row_no", F.col("value"))
+    _maintain(spark, static, metadata_dir, target, checkpoint,
+              lambda build: build.cells.select("tenant", "code", "row_no", "value"), glob, max_files_per_trigger)
+    return spark.read.schema(CELLS_SCHEMA).parquet(target).select("tenant", "code", "row_no", "value")

@@ -4,11 +4,13 @@ import glob
 import os
 import shutil
 
+import pytest
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tessera.operators.changes import latest_changes, merge_changes
+from tessera.operators.facts import attribute_writes
 from tessera.plans.build import ReportBuild
 from tessera.plans.timeline import slot_counts
 from tessera.sources.tables import read_sources
@@ -56,6 +58,35 @@ def test_report_stream_equals_batch(spark, data_root, scratch):
     assert rows_of(again) == rows_of(expected.select(*got.columns))
 
 
+def test_state_equals_the_writes_of_all_batches(spark, data_root, scratch):
+    sources = read_sources(spark, f"{data_root}/sf0.001")
+    files = _split(spark, sources.file_metadata, "seq", 3, scratch, "meta")
+    _deliver(files, f"{scratch}/in")
+    report.stream_cells(spark, sources, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+    expected = attribute_writes(sources.file_metadata)
+    got = report.stored_writes(spark, f"{scratch}/ckpt/query")
+    assert rows_of(got) == rows_of(expected.select(*got.columns))
+
+
+def test_a_run_that_fails_to_publish_is_made_up_for(spark, data_root, scratch, monkeypatch):
+    sources = read_sources(spark, f"{data_root}/sf0.001")
+    _deliver(_split(spark, sources.file_metadata, "seq", 2, scratch, "meta"), f"{scratch}/in")
+    paths = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
+
+    def fail(*_):
+        raise OSError("storage is away")
+
+    with monkeypatch.context() as broken:
+        broken.setattr(report, "replace_tenants", fail)
+        with pytest.raises(OSError):
+            report.stream_cells(spark, sources, *paths)
+    # Nothing new arrives, yet the batches read before are published now, and only once.
+    expected = rows_of(ReportBuild(sources).cells.select("tenant", "code", "row_no", "value"))
+    assert rows_of(report.stream_cells(spark, sources, *paths)) == expected
+    monkeypatch.setattr(report, "replace_tenants", fail)
+    assert rows_of(report.stream_cells(spark, sources, *paths)) == expected
+
+
 def test_cells_stream_keeps_newest_write(spark, data_root, scratch):
     sources = read_sources(spark, f"{data_root}/sf0.001")
     fm = sources.file_metadata
