@@ -56,6 +56,26 @@ def run_slot(local_ts, slots=RUN_SLOTS) -> Column:
     return expr.otherwise(day + _interval(ordered[0] + timedelta(days=1)))
 
 
+def previous_slot(slot, slots=RUN_SLOTS) -> Column:
+    """The run slot before a run slot."""
+    ordered = sorted(slots)
+    ts = _col(slot)
+    day = F.to_timestamp_ntz(F.to_date(ts))
+    expr = F.when(ts <= day + _interval(ordered[0]), day + _interval(ordered[-1] - timedelta(days=1)))
+    for offset, following in zip(ordered, ordered[1:]):
+        expr = expr.when(ts <= day + _interval(following), day + _interval(offset))
+    return expr
+
+
+def slots_between(start, end, slots=RUN_SLOTS) -> Column:
+    """The array of all run slots from ``start`` on and before ``end``."""
+    first, last = _col(start), _col(end)
+    days = F.sequence(F.to_date(first), F.to_date(last))
+    every = F.flatten(F.transform(days, lambda day: F.array(
+        *[F.to_timestamp_ntz(day) + _interval(offset) for offset in sorted(slots)])))
+    return F.filter(every, lambda slot: (slot >= first) & (slot < last))
+
+
 def edition(slot, morning_hour: int = MORNING_HOUR) -> Column:
     """``morning`` for the run at ``morning_hour``, ``afternoon`` otherwise."""
     return F.when(F.hour(_col(slot)) == morning_hour, F.lit("morning")).otherwise(F.lit("afternoon"))

@@ -40,12 +40,12 @@ def dimension_join(big: DataFrame, small: DataFrame, keys: list[str], how: str =
     return salted_join(big, small, keys, how, spread_by=spread_by)
 
 
-def classified_files(case_file: DataFrame, classification: DataFrame) -> DataFrame:
-    """Active case files with their classification name as ``pais``.
+def classified_files(case_file: DataFrame, classification: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Active case files with their classification name as ``pais``, and the columns in ``keep``.
 
     A NULL or unmatched ``classification_id`` drops the file."""
     files = filter_active(case_file).select(
-        "tenant", "id", "code", "creation_date", "status", "classification_id")
+        "tenant", "id", "code", "creation_date", "status", "classification_id", *keep)
     names = classification.select(
         "tenant", F.col("id").alias("classification_id"), F.col("name").alias("pais"))
     return dimension_join(files, names, ["tenant", "classification_id"], spread_by="id")
@@ -57,12 +57,13 @@ def applicant_counts(applicant: DataFrame) -> DataFrame:
 
 
 def report_files(case_file: DataFrame, classification: DataFrame,
-                 applicant: DataFrame) -> DataFrame:
-    """One row per active, classified file with at least one applicant."""
-    files = classified_files(case_file, classification).withColumnRenamed("id", "file_id")
+                 applicant: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One row per active, classified file with at least one applicant; ``keep``
+    names further columns of ``case_file`` to carry along."""
+    files = classified_files(case_file, classification, keep).withColumnRenamed("id", "file_id")
     return (files.join(applicant_counts(applicant), ["tenant", "file_id"], "inner")
             .select("tenant", "file_id", "pais", "code", "creation_date", "status",
-                    "n_applicants"))
+                    "n_applicants", *keep))
 
 
 def attribute_writes(file_metadata: DataFrame) -> DataFrame:
