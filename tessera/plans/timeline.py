@@ -12,15 +12,18 @@ import sys
 from datetime import datetime
 
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.text import null_to_empty
 from tessera.functions.time import edition, run_slot, to_report_timezone, utc_instant
+from tessera.operators.facts import FILE_FIELDS, filter_active, reject_reason, report_files
 from tessera.operators.joins import bounded_broadcast
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
 from tessera.sinks.rows import running_max
 from tessera.schemas import LAYOUT_KEY
+from tessera.session import ensure_checkpoint_dir
 from tessera.sources.tables import Sources, read_sources
 
 # The run slot of a local timestamp ``local`` in DuckDB SQL.
@@ -318,18 +321,37 @@ def report_changes_between(spark: SparkSession, sf_dir: str, t1: str = CHANGES_T
     """Cells added, removed or changed between two times (UTC).
 
     A cell is identified by code and the group and variable of its column,
-    because numbering may shift between the two times."""
+    because numbering may shift between the two times. One pass over the metadata
+    finds the winning writes of both; a variable's column is that of its first group."""
     sources = read_sources(spark, sf_dir)
-    key = ["tenant", "code", "group_name", "variable"]
-    old = cells_at(sources, t1).select(*key, F.col("value").alias("old_value"))
-    new = cells_at(sources, t2).select(*key, F.col("value").alias("new_value"))
-    both = old.join(new, key, "full_outer")
+    ensure_checkpoint_dir(spark)
+    times = {"old": utc_instant(t1), "new": utc_instant(t2)}
+    writes = (filter_active(sources.file_metadata)
+              .where(F.col("written_at") <= F.greatest(*times.values()))
+              .where("group_name is not null and name is not null")
+              .groupBy("tenant", "file_id", "group_name", F.col("name").alias("variable"))
+              .agg(*[F.max(F.when(F.col("written_at") <= time, F.struct("seq", null_to_empty("value").alias("value"))))
+                     .alias(name) for name, time in times.items()]))
+    files = report_files(sources.case_file, sources.classification, sources.applicant).where(
+        reject_reason(FILE_FIELDS).isNull())
+    groups = [F.min(F.when(F.col(name).isNotNull(), F.col("group_name"))).alias(f"{name}_group") for name in times]
+    cells = (writes.join(files, ["tenant", "file_id"]).groupBy("tenant", "code", "variable")
+             .agg(F.max("old").alias("old"), F.max("new").alias("new"), *groups).checkpoint())
+    columns = cells.groupBy("tenant", "variable").agg(*[F.min(f"{name}_group").alias(f"{name}_group") for name in times])
+
+    def cell(group: str, old: Column, new: Column) -> Column:
+        return F.struct(F.col(group).alias("group_name"), old.alias("old_value"), new.alias("new_value"))
+
+    old, new, none = F.col("old.value"), F.col("new.value"), F.lit(None).cast("string")
+    shown = F.when(F.col("old_group") == F.col("new_group"), F.array(cell("new_group", old, new))).otherwise(
+        F.array(cell("old_group", old, none), cell("new_group", none, new)))
     change = (F.when(F.col("old_value").isNull(), F.lit("added"))
               .when(F.col("new_value").isNull(), F.lit("removed"))
               .otherwise(F.lit("changed")))
-    return (both.where(F.col("old_value").isNull() | F.col("new_value").isNull()
-                       | (F.col("old_value") != F.col("new_value")))
-            .select(*key, "old_value", "new_value", change.alias("change")))
+    return (cells.select("tenant", "code", "variable", "old", "new").join(columns, ["tenant", "variable"])
+            .select("tenant", "code", "variable", F.inline(shown))
+            .where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+            .select("tenant", "code", "group_name", "variable", "old_value", "new_value", change.alias("change")))
 
 
 LOOKBACK_MONTHS = 18
