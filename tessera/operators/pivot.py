@@ -22,23 +22,28 @@ def code_cell_maps(cells: DataFrame) -> DataFrame:
 
 def report_rows(layout: DataFrame, first: DataFrame, cells: DataFrame,
                 columns: DataFrame) -> DataFrame:
-    """The report in array form: layout key plus ``cells`` in row_no order.
+    """The report in array form: the columns of ``layout`` plus ``cells`` in row_no order.
 
     ``columns`` has one row per tenant (``n_columns``); it is broadcast, as it
     holds one row per configured tenant."""
-    ncols = F.broadcast(columns.select("tenant", "n_columns"))
     firsts = first.select(*LAYOUT_KEY)
+    if len(layout.columns) > len(LAYOUT_KEY):
+        firsts = layout.join(firsts, list(LAYOUT_KEY), "left_semi")
     first_rows = (firsts.join(code_cell_maps(cells), ["tenant", "code"], "left")
-                  .join(ncols, "tenant")
+                  .join(F.broadcast(columns.select("tenant", "n_columns")), "tenant")
                   .withColumn("cells", F.transform(
                       F.sequence(F.lit(1).cast("long"), F.col("n_columns")),
                       lambda i: F.coalesce(F.try_element_at(F.col("m"), i), F.lit(""))))
-                  .select(*LAYOUT_KEY, "cells"))
-    other_rows = (layout.join(firsts, list(LAYOUT_KEY), "left_anti")
-                  .join(ncols, "tenant")
-                  .withColumn("cells", F.array_repeat(F.lit(""), F.col("n_columns").cast("int")))
-                  .select(*LAYOUT_KEY, "cells"))
-    return first_rows.unionByName(other_rows)
+                  .select(*layout.columns, "cells"))
+    return first_rows.unionByName(blank_rows(layout, first, columns))
+
+
+def blank_rows(layout: DataFrame, first: DataFrame, columns: DataFrame) -> DataFrame:
+    """The rows of ``layout`` that are not their code's first, with blank ``cells``."""
+    return (layout.join(first.select(*LAYOUT_KEY), list(LAYOUT_KEY), "left_anti")
+            .join(F.broadcast(columns.select("tenant", "n_columns")), "tenant")
+            .withColumn("cells", F.array_repeat(F.lit(""), F.col("n_columns").cast("int")))
+            .select(*layout.columns, "cells"))
 
 
 def dense_grid(report: DataFrame) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tessera.functions.text import NUMERIC_PATTERN, cell_type
 from tessera.functions.time import format_creation_date
 from tessera.operators.catalog import ordered_header
+from tessera.operators.pivot import report_rows
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
 from tessera.sinks.rows import number_rows
@@ -24,10 +25,10 @@ EXPORT_ORDER = ["pais", "code", "creation_date", "status"]
 
 def numbered_report(b: ReportBuild) -> DataFrame:
     """Report rows with ``row_idx`` 1..n per tenant in export order and
-    ``texts``, the row's sheet texts."""
-    rows = b.report.withColumn("texts", F.concat(
+    ``texts``, the row's sheet texts. Only the row keys are sorted; the cells join them afterwards."""
+    numbered = number_rows(b.layout, "tenant", EXPORT_ORDER)
+    return report_rows(numbered, b.first, b.cells, b.columns).withColumn("texts", F.concat(
         F.array("pais", "code", format_creation_date("creation_date"), "status"), F.col("cells")))
-    return number_rows(rows.select("tenant", *EXPORT_ORDER, "texts"), "tenant", EXPORT_ORDER)
 
 
 def typed(texts: str = "texts") -> F.Column:
