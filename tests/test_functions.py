@@ -116,3 +116,14 @@ def test_column_letters():
 def test_zone_column(spark):
     df = spark.createDataFrame([(datetime(2021, 1, 1, 6, tzinfo=timezone.utc),)], "w timestamp")
     assert df.select(F.to_date(time.to_report_timezone("w"))).first()[0].isoformat() == "2021-01-01"
+
+
+def test_slots_before_and_between(spark):
+    df = spark.sql("""SELECT timestamp_ntz'2024-03-01 06:00:00' AS morning, timestamp_ntz'2024-03-01 14:00:00' AS later,
+                             CAST(NULL AS timestamp_ntz) AS none""")
+    row = df.select(time.previous_slot("morning").alias("a"), time.previous_slot("later").alias("b"), time.previous_slot("none").alias("c"),
+                    time.slots_between(time.previous_slot("morning"), "later").alias("d"),
+                    time.slots_between("later", "later").alias("e")).first()
+    evening, morning, noon = datetime(2024, 2, 29, 17), datetime(2024, 3, 1, 6), datetime(2024, 3, 1, 11)
+    assert (row.a, row.b, row.c) == (evening, noon, None)
+    assert row.d == [evening, morning, noon] and row.e == []
