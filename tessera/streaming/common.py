@@ -1,7 +1,9 @@
 """Stream sources and the micro-batch plumbing shared by the streaming jobs.
 
-Sources are folders of Parquet files read with a fixed schema; each
-micro-batch takes at most ``max_files_per_trigger`` new files. Jobs run with
+Sources are folders of Parquet files read with a fixed schema. A micro-batch
+takes new files up to ``BATCH_BYTES``, however many they are: every batch has a
+fixed cost, so a backlog of small files must not become as many batches. With
+``max_files_per_trigger`` the number of files is the limit instead. Jobs run with
 ``trigger(availableNow=True)``: they process everything present, commit to
 the checkpoint and stop, so a scheduler can start them again later and
 continue where the checkpoint left off.
@@ -18,6 +20,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
+# Size of the new files that one micro-batch takes at most.
+BATCH_BYTES = 1 << 30
+PUBLISHED_SCHEMA = "batch_id bigint"
+
+
 def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
                 glob: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming DataFrame over the Parquet files of ``folder``."""
@@ -26,6 +33,8 @@ def read_stream(spark: SparkSession, folder: str, schema: T.StructType,
         reader = reader.option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
+    else:
+        reader = reader.option("maxBytesPerTrigger", BATCH_BYTES)
     return reader.parquet(folder)
 
 
@@ -60,6 +69,18 @@ def only_tenants(df: DataFrame, tenants: list[str]) -> DataFrame:
     return df.where(F.col("tenant").isin(tenants))
 
 
+def last_published(spark: SparkSession, path: str) -> int:
+    """The last micro-batch that a run has brought into its output, -1 if none."""
+    ensure_table(spark, path, PUBLISHED_SCHEMA, None)
+    last = spark.read.schema(PUBLISHED_SCHEMA).parquet(path).agg(F.max("batch_id")).first()[0]
+    return -1 if last is None else last
+
+
+def note_published(spark: SparkSession, path: str, batch_id: int) -> None:
+    """Note that all micro-batches up to ``batch_id`` are in the output."""
+    spark.createDataFrame([(batch_id,)], PUBLISHED_SCHEMA).write.mode("append").parquet(path)
+
+
 def ensure_table(spark: SparkSession, path: str, schema: str | T.StructType,
                  partition_by: str | None = "tenant") -> None:
     """Create the maintained table empty, with its schema, if it is missing,

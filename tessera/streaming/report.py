@@ -27,10 +27,10 @@ from tessera.plans.build import ReportBuild
 from tessera.plans.report_queries import REPORT_SCHEMA
 from tessera.schemas import FILE_METADATA, LAYOUT_KEY
 from tessera.sources.tables import Sources
-from tessera.streaming.common import ensure_table, only_tenants, read_stream, replace_tenants, run_available
+from tessera.streaming.common import (ensure_table, last_published, note_published, only_tenants, read_stream,
+                                      replace_tenants, run_available)
 
 CHANGED_SCHEMA = "tenant string, batch_id bigint"
-PUBLISHED_SCHEMA = "batch_id bigint"
 CELLS_SCHEMA = "tenant string, code string, row_no bigint, value string"
 
 
@@ -54,7 +54,6 @@ def _maintain(spark: SparkSession, static: Sources, metadata_dir: str, target: s
               output: Callable[[ReportBuild], DataFrame], glob: str | None, max_files_per_trigger: int | None) -> None:
     query, changed, published = (f"{checkpoint}/{part}" for part in ("query", "changed", "published"))
     ensure_table(spark, changed, CHANGED_SCHEMA, "batch_id")
-    ensure_table(spark, published, PUBLISHED_SCHEMA, None)
 
     def note_tenants(batch: DataFrame, batch_id: int) -> None:
         batch.select("tenant").distinct().write.mode("overwrite").parquet(f"{changed}/batch_id={batch_id}")
@@ -62,19 +61,18 @@ def _maintain(spark: SparkSession, static: Sources, metadata_dir: str, target: s
     stream = read_stream(spark, metadata_dir, FILE_METADATA, glob, max_files_per_trigger)
     run_available(attribute_writes(stream), query, note_tenants, "update")
 
-    last = spark.read.schema(PUBLISHED_SCHEMA).parquet(published).agg(F.max("batch_id")).first()[0]
-    waiting = spark.read.schema(CHANGED_SCHEMA).parquet(changed).where(F.col("batch_id") > (-1 if last is None else last))
+    waiting = spark.read.schema(CHANGED_SCHEMA).parquet(changed).where(F.col("batch_id") > last_published(spark, published))
     newest = {r.tenant: r.batch_id for r in waiting.groupBy("tenant").agg(F.max("batch_id").alias("batch_id")).collect()}
     if newest:
         build = _build(spark, static, stored_writes(spark, query), sorted(newest))
         replace_tenants(output(build), target, sorted(newest))
         build.remove_stored()
-        spark.createDataFrame([(max(newest.values()),)], PUBLISHED_SCHEMA).write.mode("append").parquet(published)
+        note_published(spark, published, max(newest.values()))
 
 
 def refresh_report(spark: SparkSession, static: Sources, metadata_dir: str, out_dir: str,
                    checkpoint: str, glob: str | None = None,
-                   max_files_per_trigger: int | None = 1) -> DataFrame:
+                   max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream file_metadata from ``metadata_dir`` and keep ``<out_dir>/report``
     (partitioned by tenant) equal to the batch report over what has arrived."""
     target = f"{out_dir}/report"
@@ -85,7 +83,7 @@ def refresh_report(spark: SparkSession, static: Sources, metadata_dir: str, out_
 
 def stream_cells(spark: SparkSession, static: Sources, metadata_dir: str, out_dir: str,
                  checkpoint: str, glob: str | None = None,
-                 max_files_per_trigger: int | None = 1) -> DataFrame:
+                 max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream file_metadata and keep ``<out_dir>/cells`` equal to the
     last-write-wins cells over what has arrived."""
     target = f"{out_dir}/cells"

@@ -37,9 +37,9 @@ def test_slot_counts_survive_restart(spark, data_root, scratch):
     files = _split(spark, sources.file_metadata, "seq", 3, scratch, "meta")
     stream_dir, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     _deliver(files[:1], stream_dir)
-    slots.stream_slot_counts(spark, stream_dir, out, ckpt)
+    slots.stream_slot_counts(spark, stream_dir, out, ckpt, max_files_per_trigger=1)
     _deliver(files[1:], stream_dir)
-    got = slots.stream_slot_counts(spark, stream_dir, out, ckpt)
+    got = slots.stream_slot_counts(spark, stream_dir, out, ckpt, max_files_per_trigger=1)
     assert rows_of(got) == rows_of(slot_counts(sources.file_metadata))
 
 
@@ -48,13 +48,13 @@ def test_report_stream_equals_batch(spark, data_root, scratch):
     files = _split(spark, sources.file_metadata, "seq", 4, scratch, "meta")
     stream_dir, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     _deliver(files[:2], stream_dir)
-    report.refresh_report(spark, sources, stream_dir, out, ckpt)
+    report.refresh_report(spark, sources, stream_dir, out, ckpt, max_files_per_trigger=1)
     _deliver(files[2:], stream_dir)
-    got = report.refresh_report(spark, sources, stream_dir, out, ckpt)
+    got = report.refresh_report(spark, sources, stream_dir, out, ckpt, max_files_per_trigger=1)
     expected = ReportBuild(sources).report
     assert rows_of(got) == rows_of(expected.select(*got.columns))
     # replaying every batch from a fresh checkpoint changes nothing
-    again = report.refresh_report(spark, sources, stream_dir, out, f"{scratch}/ckpt2")
+    again = report.refresh_report(spark, sources, stream_dir, out, f"{scratch}/ckpt2", max_files_per_trigger=1)
     assert rows_of(again) == rows_of(expected.select(*got.columns))
 
 
@@ -62,7 +62,7 @@ def test_state_equals_the_writes_of_all_batches(spark, data_root, scratch):
     sources = read_sources(spark, f"{data_root}/sf0.001")
     files = _split(spark, sources.file_metadata, "seq", 3, scratch, "meta")
     _deliver(files, f"{scratch}/in")
-    report.stream_cells(spark, sources, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt")
+    report.stream_cells(spark, sources, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1)
     expected = attribute_writes(sources.file_metadata)
     got = report.stored_writes(spark, f"{scratch}/ckpt/query")
     assert rows_of(got) == rows_of(expected.select(*got.columns))
@@ -79,12 +79,12 @@ def test_a_run_that_fails_to_publish_is_made_up_for(spark, data_root, scratch, m
     with monkeypatch.context() as broken:
         broken.setattr(report, "replace_tenants", fail)
         with pytest.raises(OSError):
-            report.stream_cells(spark, sources, *paths)
+            report.stream_cells(spark, sources, *paths, max_files_per_trigger=1)
     # Nothing new arrives, yet the batches read before are published now, and only once.
     expected = rows_of(ReportBuild(sources).cells.select("tenant", "code", "row_no", "value"))
-    assert rows_of(report.stream_cells(spark, sources, *paths)) == expected
+    assert rows_of(report.stream_cells(spark, sources, *paths, max_files_per_trigger=1)) == expected
     monkeypatch.setattr(report, "replace_tenants", fail)
-    assert rows_of(report.stream_cells(spark, sources, *paths)) == expected
+    assert rows_of(report.stream_cells(spark, sources, *paths, max_files_per_trigger=1)) == expected
 
 
 def test_cells_stream_keeps_newest_write(spark, data_root, scratch):
@@ -96,9 +96,9 @@ def test_cells_stream_keeps_newest_write(spark, data_root, scratch):
     stream_dir = f"{scratch}/in"
     _deliver(_split(spark, new, "seq", 1, scratch, "new"), stream_dir)
     out, ckpt = f"{scratch}/out", f"{scratch}/ckpt"
-    report.stream_cells(spark, sources, stream_dir, out, ckpt)
+    report.stream_cells(spark, sources, stream_dir, out, ckpt, max_files_per_trigger=1)
     _deliver(_split(spark, old, "seq", 2, scratch, "old"), stream_dir)
-    got = report.stream_cells(spark, sources, stream_dir, out, ckpt)
+    got = report.stream_cells(spark, sources, stream_dir, out, ckpt, max_files_per_trigger=1)
     expected = ReportBuild(sources).cells.select("tenant", "code", "row_no", "value")
     assert rows_of(got) == rows_of(expected)
 
@@ -109,9 +109,9 @@ def test_file_changes_stream(spark, data_root, scratch):
     files = _split(spark, fc.unionByName(fc.limit(40)), "change_id", 3, scratch, "changes")
     stream_dir, out, ckpt = f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt"
     _deliver(files[:1], stream_dir)
-    changes.stream_file_changes(spark, sources.case_file, stream_dir, out, ckpt)
+    changes.stream_file_changes(spark, sources.case_file, stream_dir, out, ckpt, max_files_per_trigger=1)
     _deliver(files[1:], stream_dir)
-    got = changes.stream_file_changes(spark, sources.case_file, stream_dir, out, ckpt)
+    got = changes.stream_file_changes(spark, sources.case_file, stream_dir, out, ckpt, max_files_per_trigger=1)
     expected = merge_changes(sources.case_file, latest_changes(fc))
     assert rows_of(got) == rows_of(expected.select(*got.columns))
 
@@ -136,7 +136,7 @@ def test_deleting_every_file_of_a_tenant_empties_it(spark, scratch):
     s = make_sources(spark, case_file=snap, file_changes=log)
     _deliver(_split(spark, s.file_changes, "change_id", 1, scratch, "log"), f"{scratch}/in")
     got = changes.stream_file_changes(spark, s.case_file, f"{scratch}/in", f"{scratch}/out",
-                                      f"{scratch}/ckpt")
+                                      f"{scratch}/ckpt", max_files_per_trigger=1)
     assert [(r.tenant, r.id) for r in got.collect()] == [("T1", 1)]
 
 
@@ -145,7 +145,7 @@ def test_batch_without_active_rows(spark, data_root, scratch):
     inactive = sources.file_metadata.where("active = 0").limit(20)
     stream_dir = f"{scratch}/in"
     _deliver(_split(spark, inactive, "seq", 1, scratch, "inactive"), stream_dir)
-    got = report.stream_cells(spark, sources, stream_dir, f"{scratch}/out", f"{scratch}/ckpt")
+    got = report.stream_cells(spark, sources, stream_dir, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1)
     assert got.count() == 0
 
 
@@ -165,6 +165,16 @@ def test_cells_stream_equals_batch_for_any_split(spark, data_root, batches, seed
     stream_dir = f"{scratch}/in"
     for f in files:
         _deliver([f], stream_dir)
-    got = report.stream_cells(spark, sources, stream_dir, f"{scratch}/out", f"{scratch}/ckpt")
+    got = report.stream_cells(spark, sources, stream_dir, f"{scratch}/out", f"{scratch}/ckpt", max_files_per_trigger=1)
     expected = ReportBuild(sources).cells.select("tenant", "code", "row_no", "value")
     assert rows_of(got) == rows_of(expected)
+
+
+def test_a_backlog_of_small_files_is_one_batch(spark, data_root, scratch):
+    sources = read_sources(spark, f"{data_root}/sf0.001")
+    _deliver(_split(spark, sources.file_metadata, "seq", 5, scratch, "meta"), f"{scratch}/in")
+    for name, job in (("cells", lambda *paths: report.stream_cells(spark, sources, *paths)),
+                      ("slots", lambda *paths: slots.stream_slot_counts(spark, *paths))):
+        job(f"{scratch}/in", f"{scratch}/{name}", f"{scratch}/{name}-ckpt")
+        query = f"{scratch}/{name}-ckpt" + ("/query" if name == "cells" else "")
+        assert [f for f in os.listdir(f"{query}/commits") if f.isdigit()] == ["0"]
