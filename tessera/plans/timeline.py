@@ -16,12 +16,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.text import null_to_empty
-from tessera.functions.time import edition, run_slot, to_report_timezone, utc_instant
+from tessera.functions.time import edition, run_slot, to_report_timezone, utc_instant, with_run_slot
+from tessera.operators.arrival import reported_slot
 from tessera.operators.facts import FILE_FIELDS, filter_active, reject_reason, report_files
 from tessera.operators.joins import bounded_broadcast
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
-from tessera.sinks.rows import running_max
 from tessera.schemas import LAYOUT_KEY
 from tessera.session import ensure_checkpoint_dir
 from tessera.sources.tables import Sources, read_sources
@@ -142,10 +142,8 @@ def late_metadata(spark: SparkSession, sf_dir: str) -> DataFrame:
     lower-seq row of its tenant has arrived: its arrival bound is the latest
     ``written_at`` at or below its seq."""
     fm = read_sources(spark, sf_dir).file_metadata.select("seq", "tenant", "file_id", "written_at")
-    bounded = running_max(fm, ["tenant"], "seq", "written_at", "arrival_bound")
-    return (bounded
-            .withColumn("due_slot", run_slot(to_report_timezone("written_at")))
-            .withColumn("reported_slot", run_slot(to_report_timezone("arrival_bound")))
+    return (with_run_slot(fm, "written_at", "due_slot")
+            .withColumn("reported_slot", reported_slot(fm, "seq", "written_at"))
             .where(F.col("reported_slot") > F.col("due_slot"))
             .select("seq", "tenant", "file_id", "written_at", "due_slot", "reported_slot"))
 
