@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.time import previous_slot, run_slot, to_report_timezone
+from tessera.functions.time import previous_slot
+from tessera.operators.arrival import reported_slot
 from tessera.operators.changes import CASE_FILE_COLUMNS
 from tessera.operators.facts import FILE_FIELDS, reject_reason, report_files
 from tessera.plans.history import arrived_writes
 from tessera.schemas import LAYOUT_KEY
-from tessera.sinks.rows import running_max
 from tessera.sources.tables import Sources, read_sources
 
 FILE = ["tenant", "id"]
@@ -31,9 +31,8 @@ def seen_versions(case_file: DataFrame, file_changes: DataFrame) -> DataFrame:
     Changes arrive in ``change_id`` order. Of those that a run has seen, the one made
     last decides, so a late change may never show. A deletion ends a version and opens none."""
     decisive = F.max(F.struct("changed_at", "change_id", "op", *CASE_FILE_COLUMNS)).alias("change")
-    per_run = (running_max(file_changes, ["tenant"], "change_id", "changed_at", "arrival_bound")
-               .groupBy("tenant", F.col("file_id").alias("id"),
-                        run_slot(to_report_timezone("arrival_bound")).alias("from_slot")).agg(decisive))
+    per_run = (file_changes.withColumn("from_slot", reported_slot(file_changes, "change_id", "changed_at"))
+               .groupBy("tenant", F.col("file_id").alias("id"), "from_slot").agg(decisive))
     runs = Window.partitionBy(*FILE).orderBy("from_slot")
     versions = (per_run.withColumn("change", F.max("change").over(runs.rowsBetween(Window.unboundedPreceding, 0)))
                 .withColumn("to_slot", F.lead("from_slot").over(runs)))

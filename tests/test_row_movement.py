@@ -10,3 +10,9 @@ def plan(df):
 def test_late_rows_are_found_in_place(spark, data_root):
     from tessera.plans.timeline import late_metadata
     assert "Exchange" not in plan(late_metadata(spark, f"{data_root}/sf0.001"))
+
+
+def test_arrival_of_writes_needs_no_shuffle(spark, data_root):
+    from tessera.plans.history import arrived_writes
+    metadata = read_sources(spark, f"{data_root}/sf0.001").file_metadata
+    assert "Exchange" not in plan(arrived_writes(metadata, "variable", "seq", "value"))
