@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tessera.functions.text import null_to_empty
-from tessera.operators.facts import filter_active
 
 
 def targeted_facts(accepted: DataFrame, catalog: DataFrame, targets: DataFrame,
@@ -37,29 +36,21 @@ def last_write_wins(targeted: DataFrame) -> DataFrame:
             .select("tenant", "code", "row_no", "w.value", "w.seq", "w.file_id", "w.written_at"))
 
 
-def value_counts(file_metadata: DataFrame) -> DataFrame:
-    """Active metadata rows counted per (tenant, file, group, variable, value),
-    NULL read as ''; the input for auditing disagreeing writes."""
-    return (filter_active(file_metadata)
-            .groupBy("tenant", "file_id", "group_name", F.col("name").alias("variable"),
-                     null_to_empty("value").alias("value"))
-            .agg(F.count(F.lit(1)).alias("n_rows")))
+def cell_conflicts(accepted_rows: DataFrame, targets: DataFrame) -> DataFrame:
+    """Cells whose writes carry two or more distinct values, with the winner.
 
-
-def cell_conflicts(targeted_values: DataFrame, cells: DataFrame) -> DataFrame:
-    """Cells whose facts carry two or more distinct values, with the winner.
-
-    ``targeted_values`` holds accepted (file, attribute, value) counts with
-    code and target row_no."""
-    per_value = (targeted_values.groupBy("tenant", "code", "row_no", "value")
-                 .agg(F.sum("n_rows").alias("n_rows")))
-    per_cell = (per_value.groupBy("tenant", "code", "row_no")
-                .agg(F.sum("n_rows").cast("long").alias("n_writes"),
-                     F.count(F.lit(1)).alias("n_distinct"))
+    ``accepted_rows`` holds accepted metadata rows with their file's code. All groups'
+    values of a variable land in one column, so a cell is a code and a variable, and
+    only the conflicting ones are looked up in ``targets`` for their column."""
+    per_value = (accepted_rows.groupBy("tenant", "code", "variable", null_to_empty("value").alias("value"))
+                 .agg(F.count(F.lit(1)).alias("n_rows"), F.max("seq").alias("seq")))
+    per_cell = (per_value.groupBy("tenant", "code", "variable")
+                .agg(F.sum("n_rows").alias("n_writes"), F.count(F.lit(1)).alias("n_distinct"),
+                     F.max(F.struct("seq", "value")).alias("win"))
                 .where(F.col("n_distinct") >= 2))
-    return (per_cell.join(cells, ["tenant", "code", "row_no"])
-            .select("tenant", "code", "row_no", "n_writes", "n_distinct",
-                    F.col("value").alias("winner"), F.col("seq").alias("winner_seq")))
+    return (per_cell.join(targets, ["tenant", "variable"])
+            .select("tenant", "code", F.col("target_row_no").alias("row_no"), "n_writes", "n_distinct",
+                    F.col("win.value").alias("winner"), F.col("win.seq").alias("winner_seq")))
 
 
 def attribute_map(cells: DataFrame, catalog: DataFrame) -> DataFrame:

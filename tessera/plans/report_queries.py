@@ -304,16 +304,12 @@ def cell_conflicts(spark: SparkSession, sf_dir: str) -> DataFrame:
 def conflicts_of(b: ReportBuild, hot: DataFrame | None = None) -> DataFrame:
     """The conflicting cells of a build. ``hot`` names the files (tenant, file_id)
     whose values are spread over several tasks; by default those with very many writes."""
-    key = ["tenant", "file_id"]
+    files = b.files.where(fx.reject_reason(fx.FILE_FIELDS).isNull()).select("tenant", "file_id", "code")
+    rows = fx.active_metadata_rows(b.sources.file_metadata).where("group_name is not null and variable is not null")
     if hot is None:
-        hot = hot_keys(b.sources.file_metadata, key)
-    values = cl.value_counts(b.sources.file_metadata)
-    accepted_values = (salted_join(values, b.files, key, spread_by="value", hot=hot)
-                       .withColumn("reason", fx.reject_reason())
-                       .where(F.col("reason").isNull()))
-    targets = b.checked(b.targets.select("tenant", "variable", F.col("target_row_no").alias("row_no")))
-    targeted = accepted_values.join(targets, ["tenant", "variable"])
-    return cl.cell_conflicts(targeted, b.cells)
+        hot = hot_keys(b.sources.file_metadata, ["tenant", "file_id"])
+    accepted = fx.metadata_file_join(rows, files, hot=hot)
+    return cl.cell_conflicts(accepted, cat.lookup_first_variable(cat.number_catalog(accepted)))
 
 
 ATTRIBUTE_MAP_SQL = report_sql("""

@@ -16,3 +16,8 @@ def test_arrival_of_writes_needs_no_shuffle(spark, data_root):
     from tessera.plans.history import arrived_writes
     metadata = read_sources(spark, f"{data_root}/sf0.001").file_metadata
     assert "Exchange" not in plan(arrived_writes(metadata, "variable", "seq", "value"))
+
+
+def test_conflicts_read_the_values_once(spark, data_root):
+    from tessera.plans.report_queries import cell_conflicts
+    assert plan(cell_conflicts(spark, f"{data_root}/sf0.001")).count("value:string") == 1
