@@ -42,8 +42,9 @@ def append_writes(report: DataFrame, catalog: DataFrame, sources: Sources) -> tu
 
     ``report`` and ``catalog`` are those stored, ``sources.file_metadata`` holds only the
     writes since then, each with a higher ``seq`` than any before, and the other tables are
-    as they were. Earlier metadata is not read. The result reads ``report``: write it elsewhere."""
-    new = ReportBuild(sources)
+    as they were. Earlier metadata is not read. The result reads ``report`` and the facts of
+    the new writes, stored once in the work area: write it elsewhere."""
+    new = ReportBuild(sources, persist=True)
     attributes = ["tenant", "group_name", "variable"]
     new_catalog = number_catalog(catalog.select(*attributes).unionByName(new.accepted.select(*attributes)))
     layout = distinct_layout(report.select(*LAYOUT_KEY).unionByName(new.layout))

@@ -21,3 +21,12 @@ def test_arrival_of_writes_needs_no_shuffle(spark, data_root):
 def test_conflicts_read_the_values_once(spark, data_root):
     from tessera.plans.report_queries import cell_conflicts
     assert plan(cell_conflicts(spark, f"{data_root}/sf0.001")).count("value:string") == 1
+
+
+def test_appending_reads_new_writes_once(spark, data_root):
+    from tessera.plans.append import append_writes
+    from tessera.plans.build import ReportBuild
+    sources = read_sources(spark, f"{data_root}/sf0.001")
+    nothing = ReportBuild(sources.with_tables(file_metadata=sources.file_metadata.where("false")))
+    report, _ = append_writes(nothing.report, nothing.catalog, sources)
+    assert "name:string,value:string" not in plan(report)
