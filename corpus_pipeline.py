@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import bpe, decontaminate, pii, quality_rules, simhash
-from tessera.llm.labels import LABEL_LIMIT, labelled_sample
+from tessera.llm.labels import known_labels
 from tessera.llm.queries import table
 from tessera.session import new_dir, work_dir
 
@@ -27,7 +27,7 @@ def _with_text(docs: DataFrame, text: str) -> DataFrame:
 
 def quality_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drops the documents that the quality rules reject, null texts included."""
-    trusted = labelled_sample(table(spark, sf_dir, "labels"), "quality", LABEL_LIMIT).where("label = 1")
+    trusted = known_labels(table(spark, sf_dir, "labels"), "quality").where("label = 1")
     ratios = quality_rules.fit(docs, trusted)
     measured = docs.select(*COLUMNS, quality_rules.measure(ratios, F.col("text")).alias("_measures"))
     return measured.where(quality_rules.kept(F.col("_measures"))).select(*COLUMNS)
