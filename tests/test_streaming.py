@@ -178,3 +178,14 @@ def test_a_backlog_of_small_files_is_one_batch(spark, data_root, scratch):
         job(f"{scratch}/in", f"{scratch}/{name}", f"{scratch}/{name}-ckpt")
         query = f"{scratch}/{name}-ckpt" + ("/query" if name == "cells" else "")
         assert [f for f in os.listdir(f"{query}/commits") if f.isdigit()] == ["0"]
+
+
+def test_many_batches_of_changes_rebuild_tenants_once(spark, data_root, scratch, monkeypatch):
+    sources = read_sources(spark, f"{data_root}/sf0.001")
+    _deliver(_split(spark, sources.file_changes, "change_id", 3, scratch, "changes"), f"{scratch}/in")
+    calls, replace = [], changes.replace_tenants
+    monkeypatch.setattr(changes, "replace_tenants", lambda *args: calls.append(args[2]) or replace(*args))
+    got = changes.stream_file_changes(spark, sources.case_file, f"{scratch}/in", f"{scratch}/out", f"{scratch}/ckpt",
+                                      max_files_per_trigger=1)
+    assert len(calls) == 1
+    assert rows_of(got) == rows_of(merge_changes(sources.case_file, latest_changes(sources.file_changes)).select(*got.columns))
