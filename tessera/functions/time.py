@@ -28,14 +28,21 @@ def _epoch_ntz() -> Column:
     return F.to_timestamp_ntz(F.lit("1970-01-01 00:00:00"))
 
 
+def _wall_time(micros: Column) -> Column:
+    """The wall time that is ``micros`` microseconds after the start of 1970."""
+    return F.timestamp_add("MICROSECOND", micros, _epoch_ntz())
+
+
 def utc_wall_time(instant) -> Column:
     """An instant as its UTC wall time, whatever the session time zone."""
-    return F.timestamp_add("MICROSECOND", F.unix_micros(_col(instant)), _epoch_ntz())
+    return _wall_time(F.unix_micros(_col(instant)))
 
 
 def to_report_timezone(instant, zone: str = REPORT_ZONE) -> Column:
-    """Wall time in ``zone`` of a UTC instant, under the zone's historical rules."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(zone), utc_wall_time(instant))
+    """Wall time in ``zone`` of a UTC instant, under the zone's historical rules.
+
+    ``from_utc_timestamp`` looks the zone up once; ``convert_timezone`` does so for every row."""
+    return utc_wall_time(F.from_utc_timestamp(_col(instant), zone))
 
 
 def _interval(offset: timedelta) -> Column:
@@ -56,11 +63,21 @@ def run_slot(local_ts, slots=RUN_SLOTS) -> Column:
     return expr.otherwise(day + _interval(ordered[0] + timedelta(days=1)))
 
 
-def with_run_slot(df: DataFrame, instant: str, out: str) -> DataFrame:
-    """``df`` with the run slot of a UTC instant. The slot's expression names the local
-    time many times; a column of its own keeps Spark from converting it each time."""
-    return (df.withColumn("_local", to_report_timezone(instant))
-            .withColumn(out, run_slot("_local")).drop("_local"))
+def with_run_slot(df: DataFrame, instant: str, out: str, slots=RUN_SLOTS) -> DataFrame:
+    """``df`` with the run slot of a UTC instant, as ``run_slot`` gives it for the local time.
+
+    Slots are found by whole microseconds, so that a row costs one conversion of its zone
+    and one to a timestamp. The local time is named many times; a column of its own keeps
+    Spark from converting it each time."""
+    ordered = sorted(slots)
+    day, *offsets = (int(offset / timedelta(microseconds=1)) for offset in (timedelta(days=1), *ordered))
+    time = F.pmod(F.col("_local"), F.lit(day))
+    expr = F.when(time <= offsets[0], F.lit(offsets[0]))
+    for offset in offsets[1:]:
+        expr = expr.when(time <= offset, F.lit(offset))
+    return (df.withColumn("_local", F.unix_micros(F.from_utc_timestamp(_col(instant), REPORT_ZONE)))
+            .withColumn(out, _wall_time(F.col("_local") - time + expr.otherwise(F.lit(offsets[0] + day))))
+            .drop("_local"))
 
 
 def previous_slot(slot, slots=RUN_SLOTS) -> Column:

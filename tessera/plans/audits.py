@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.text import NUMBER, NUMERIC_PATTERN, cell_type
-from tessera.functions.time import run_slot, to_report_timezone
+from tessera.functions.time import with_run_slot
 from tessera.operators import facts as fx
 from tessera.plans.build import ReportBuild
 from tessera.plans.sql import report_sql
@@ -248,7 +248,7 @@ def hot_files_by_slot(spark: SparkSession, sf_dir: str, top: int = HOT_FILES_TOP
     started and which runs it filled. As in ``hot_files``, at most ``top``
     files per (tenant, slot) leave each task before the shuffle."""
     fm = fx.filter_active(read_sources(spark, sf_dir).file_metadata)
-    counts = (fm.withColumn("run_slot", run_slot(to_report_timezone("written_at")))
+    counts = (with_run_slot(fm, "written_at", "run_slot")
               .groupBy("tenant", "run_slot", "file_id").agg(F.count(F.lit(1)).alias("n_writes")))
     order = Window.partitionBy("tenant", "run_slot").orderBy(F.col("n_writes").desc(), "file_id")
     return (counts.withColumn("rank", F.row_number().over(order))

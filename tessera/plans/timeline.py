@@ -53,11 +53,8 @@ def _edition_sql(expr: str) -> str:
 
 
 def with_slots(file_metadata: DataFrame) -> DataFrame:
-    """Metadata rows with local time, run slot and edition."""
-    return (file_metadata
-            .withColumn("local_ts", to_report_timezone("written_at"))
-            .withColumn("run_slot", run_slot("local_ts"))
-            .withColumn("edition", edition("run_slot")))
+    """Metadata rows with run slot and edition."""
+    return with_run_slot(file_metadata, "written_at", "run_slot").withColumn("edition", edition("run_slot"))
 
 
 # -- zone and slots --------------------------------------------------------------

@@ -72,6 +72,15 @@ def test_run_slots(spark):
         assert _slot(spark, local) == expected, local
 
 
+def test_run_slot_of_an_instant_is_that_of_its_local_time(spark):
+    start = datetime(1969, 12, 30, tzinfo=timezone.utc)
+    stamps = [start + timedelta(days=day, hours=hour, microseconds=extra)
+              for day in (0, 9_000, 19_905) for hour in range(30) for extra in (0, 1)] + [None]
+    df = spark.createDataFrame([(stamp,) for stamp in stamps], "w timestamp")
+    got = time.with_run_slot(df, "w", "slot").select("slot", time.run_slot(time.to_report_timezone("w")).alias("expected"))
+    assert all(r.slot == r.expected for r in got.collect())
+
+
 def test_slots_in_any_order(spark):
     df = spark.createDataFrame([(datetime(2024, 1, 1, 12),)], "t timestamp_ntz")
     slots = [timedelta(hours=h) for h in (17, 6, 14, 11)]

@@ -30,3 +30,9 @@ def test_appending_reads_new_writes_once(spark, data_root):
     nothing = ReportBuild(sources.with_tables(file_metadata=sources.file_metadata.where("false")))
     report, _ = append_writes(nothing.report, nothing.catalog, sources)
     assert "name:string,value:string" not in plan(report)
+
+
+def test_run_slots_convert_the_time_of_a_write_once(spark, data_root):
+    from tessera.plans.timeline import slot_counts
+    text = plan(slot_counts(read_sources(spark, f"{data_root}/sf0.001").file_metadata))
+    assert text.count("from_utc_timestamp(") == 1 and "convert_timezone(" not in text
