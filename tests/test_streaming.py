@@ -13,8 +13,9 @@ from tessera.operators.changes import latest_changes, merge_changes
 from tessera.operators.facts import attribute_writes
 from tessera.plans.build import ReportBuild
 from tessera.plans.timeline import slot_counts
+from tessera.schemas import FILE_METADATA
 from tessera.sources.tables import read_sources
-from tessera.streaming import changes, report, slots
+from tessera.streaming import changes, common, report, slots
 from tests.helpers import rows_of
 
 
@@ -189,3 +190,14 @@ def test_many_batches_of_changes_rebuild_tenants_once(spark, data_root, scratch,
                                       max_files_per_trigger=1)
     assert len(calls) == 1
     assert rows_of(got) == rows_of(merge_changes(sources.case_file, latest_changes(sources.file_changes)).select(*got.columns))
+
+
+def test_state_is_written_without_counting_its_rows(spark, data_root, scratch):
+    sources = read_sources(spark, f"{data_root}/sf0.001")
+    _deliver(_split(spark, sources.file_metadata, "seq", 1, scratch, "meta"), f"{scratch}/in")
+    stream = common.read_stream(spark, f"{scratch}/in", FILE_METADATA)
+    query = (attribute_writes(stream).writeStream.outputMode("update").format("noop").trigger(availableNow=True)
+             .option("checkpointLocation", f"{scratch}/ckpt").start())
+    query.awaitTermination()
+    state = query.lastProgress["stateOperators"][0]
+    assert state["numRowsUpdated"] > 0 and state["numRowsTotal"] <= 0
